@@ -87,3 +87,42 @@ class LeagueData:
             self.season_records, self.away_records, self.box_score_features, self.elo_ratings,
             self.last10_form, self.parsed_seeds, self.ordinal_consensus, fill=fill,
         )
+
+    # Stored feature tables -------------------------------------------------------------------
+
+    def team_features(self, force: bool = False) -> DataFrame:
+        """The stored team-season feature table, built and written unless it already exists.
+
+        Stored partitioned by league and season, one file per partition, so that refreshes can
+        replace single league-seasons in place.
+        """
+        def build():
+            return self.build_team_features().repartition("league_id", "season")
+
+        stored = self.store.materialize("team_season_features", build, force=force,
+                                        partition_by=("league_id", "season"))
+        return stored.select(*feat.TEAM_SEASON_FEATURE_COLUMNS)
+
+    def training_features(self, force: bool = False) -> DataFrame:
+        """Stored labelled knockout pairs with both sides' features (seasons from 2003)."""
+        from courtside.operators.matchups import training_features
+
+        def build():
+            return training_features(self.src.bracket_results, self.team_features(force=force))
+
+        return self.store.materialize("training_features", build, force=force)
+
+    def training_features_unfilled(self) -> DataFrame:
+        """Training pairs as built, before the final zero fill, for auditing."""
+        from courtside.operators.matchups import training_features
+
+        return training_features(self.src.bracket_results, self.team_features(), fill=False)
+
+    def scoring_features(self, force: bool = False) -> DataFrame:
+        """Stored template pairs with both sides' features."""
+        from courtside.operators.matchups import scoring_features
+
+        def build():
+            return scoring_features(self.src.matchup_template, self.src.league_teams, self.team_features(force=force))
+
+        return self.store.materialize("scoring_features", build, force=force)
