@@ -93,3 +93,61 @@ def team_games(valid: DataFrame) -> DataFrame:
         F.coalesce(F.col("venue") == "A", F.lit(False)).alias("is_away"),
         "num_ot",
     )
+
+
+#: Columns of the merged valid-games table: game columns, the winning source and its version time.
+MERGED_COLUMNS = (
+    "game_id", "league_id", "season", "day_num", "w_team_id", "w_score", "l_team_id", "l_score",
+    "w_loc", "num_ot", "source", "version_at",
+)
+
+#: Stored form: the merged columns plus the drop line that supplied the version, if any.
+STORED_MERGED_COLUMNS = MERGED_COLUMNS + ("source_file", "source_line")
+
+_CANDIDATE_ORDER = ("version_at", "_source_rank", "source_file", "source_line")
+
+
+def result_candidates(valid: DataFrame) -> DataFrame:
+    """Settled games as merge candidates, versioned by ``loaded_at``."""
+    return valid.select(
+        *GAME_COLUMNS[:-1], F.lit("results").alias("source"), F.col("loaded_at").alias("version_at"),
+        F.lit(0).alias("_source_rank"), F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("int").alias("source_line"),
+    )
+
+
+def drop_candidates(valid_lines: DataFrame) -> DataFrame:
+    """Valid raw result lines as merge candidates, versioned by ``landed_at``."""
+    return valid_lines.select(
+        *GAME_COLUMNS[:-1], F.lit("drop").alias("source"), F.col("landed_at").alias("version_at"),
+        F.lit(1).alias("_source_rank"), F.col("drop_file").alias("source_file"), F.col("line_no").alias("source_line"),
+    )
+
+
+def stored_candidates(merged: DataFrame) -> DataFrame:
+    """Rows of a merged valid-games table as candidates again, keeping their source rank."""
+    return merged.select(
+        *MERGED_COLUMNS,
+        F.when(F.col("source") == "drop", F.lit(1)).otherwise(F.lit(0)).alias("_source_rank"),
+        "source_file", "source_line",
+    )
+
+
+def merge_latest(candidates: DataFrame) -> DataFrame:
+    """One row per game: the candidate with the latest version; on a tie a drop line wins.
+
+    Identical re-deliveries tie on every ordering field and carry the same game, so applying
+    the same drops again leaves the result unchanged.
+    """
+    payload = [c for c in STORED_MERGED_COLUMNS if c != "game_id"]
+    return (
+        candidates.groupBy("game_id")
+        .agg(F.max_by(F.struct(*payload), F.struct(*_CANDIDATE_ORDER)).alias("_v"))
+        .select("game_id", "_v.*")
+        .select(*STORED_MERGED_COLUMNS)
+    )
+
+
+def upsert_result_drops(valid: DataFrame, valid_lines: DataFrame) -> DataFrame:
+    """Valid games merged with valid drop lines: new games inserted, newer versions replacing."""
+    return merge_latest(result_candidates(valid).unionByName(drop_candidates(valid_lines)))
