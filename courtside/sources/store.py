@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from courtside.session import namespace_for, warehouse_root
 
@@ -91,7 +92,11 @@ class TableStore:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
-        return self.read(name).select(*df.columns)
+        try:
+            return self.read(name).select(*df.columns)
+        except AnalysisException:
+            # Nothing was written yet (an empty first write of a partitioned table).
+            return self.spark.createDataFrame([], df.schema)
 
     def materialize(self, name: str, build: Callable[[], DataFrame], force: bool = False,
                     partition_by: Sequence[str] | None = None) -> DataFrame:
