@@ -24,13 +24,19 @@ class LeagueData:
     """Tables of one source folder plus their derived frames."""
 
     def __init__(self, spark: SparkSession, root: str, store: TableStore | None = None,
-                 current_season: int = CURRENT_SEASON):
+                 current_season: int = CURRENT_SEASON, sources: Sources | None = None):
         self.spark = spark
         self.root = root
-        self.src = Sources(spark, root)
+        self.src = sources or Sources(spark, root)
         self.store = store or TableStore.for_source(spark, root)
         self.current_season = current_season
 
+    def with_games(self, valid_games: DataFrame) -> LeagueData:
+        """The same tables and store, with ``valid_games`` in place of the settled fed results."""
+        other = LeagueData(self.spark, self.root, self.store, self.current_season, self.src)
+        other.__dict__["valid_games"] = valid_games
+        return other
+
     # Settled games -------------------------------------------------------------------------
 
     @cached_property

@@ -34,23 +34,28 @@ SEASON_TABLES = (
 )
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
+    return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
+    return spark.read.parquet(table_path(root, name, suffix))
 
 
 class Sources:
-    """Lazy handles on the delivered tables of one source folder."""
+    """Lazy handles on the delivered tables of one source folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Delivered folders hold ``<name>.parquet``; a namespace of ingested tables holds ``<name>``
+    folders, read with ``suffix=""``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.suffix = suffix
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.suffix)
 
     @cached_property
     def league_teams(self) -> DataFrame:
