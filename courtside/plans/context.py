@@ -99,14 +99,13 @@ class LeagueData:
     def team_features(self, force: bool = False) -> DataFrame:
         """The stored team-season feature table, built and written unless it already exists.
 
-        Stored partitioned by league and season, one file per partition, so that refreshes can
-        replace single league-seasons in place.
+        Stored partitioned by season, one file per season, so that a refresh can replace the
+        seasons it touches in place.
         """
         def build():
-            return self.build_team_features().repartition("league_id", "season")
+            return self.build_team_features().repartition("season")
 
-        stored = self.store.materialize("team_season_features", build, force=force,
-                                        partition_by=("league_id", "season"))
+        stored = self.store.materialize("team_season_features", build, force=force, partition_by=("season",))
         return stored.select(*feat.TEAM_SEASON_FEATURE_COLUMNS)
 
     def training_features(self, force: bool = False) -> DataFrame:

@@ -31,12 +31,17 @@ SCORE_EPS = 0.001
 class ModelRun:
     """The model side of one source folder: splits, trials, the chosen model and its scores."""
 
-    def __init__(self, spark: SparkSession, root: str, parallelism: int = 4, data: LeagueData | None = None):
+    def __init__(self, spark: SparkSession, root: str, parallelism: int | None = None,
+                 data: LeagueData | None = None):
         self.spark = spark
         self.data = data or LeagueData(spark, root)
         self.store = self.data.store
-        self.parallelism = parallelism
+        cores = spark.sparkContext.defaultParallelism
+        self.parallelism = parallelism or max(2, min(15, cores))
         self._models: dict[str, object] = {}
+        self._grid: DataFrame | None = None
+        self._best: DataFrame | None = None
+        self._report: DataFrame | None = None
 
     # Splits ------------------------------------------------------------------------------
 
@@ -110,9 +115,12 @@ class ModelRun:
         return self.spark.createDataFrame(rows, schema)
 
     def grid(self, force: bool = False) -> DataFrame:
-        """All fifteen trials, stored as the trial results table."""
-        frame = self.trials_frame(md.all_trials(), force=force)
-        return self.store.write(frame, "model_trial_results")
+        """All fifteen trials, stored as the trial results table (once per run)."""
+        if self._grid is None or force:
+            frame = self.trials_frame(md.all_trials(), force=force)
+            self.store.write(frame, "model_trial_results")
+            self._grid = frame
+        return self._grid
 
     # Selection -----------------------------------------------------------------------------
 
@@ -127,6 +135,8 @@ class ModelRun:
 
     def best_runs(self, force: bool = False) -> DataFrame:
         """Best trial overall and best tree trial, described; the overall row is stored with its model path."""
+        if self._best is not None and not force:
+            return self._best
         board = self.leaderboard(self.grid(force=force))
         tree_order = Window.orderBy(F.col("val_log_loss").asc(), F.col("run_id").asc())
         overall = board.where(F.col("rank") == 1).withColumn("scope", F.lit("overall"))
@@ -140,12 +150,15 @@ class ModelRun:
             F.format_string("%s (val_log_loss=%.4f)", F.col("model_type"), F.col("val_log_loss")).alias("model_description"),
             "val_log_loss", "val_accuracy", "model_path",
         )
-        stored = self.store.write(described, "best_run")
+        rows = described.collect()
+        best = self.spark.createDataFrame(rows, described.schema)
+        self.store.write(best, "best_run")
         self.store.write(
-            stored.where(F.col("scope") == "overall").withColumn("signature", F.lit(json.dumps(self.signature))),
+            best.where(F.col("scope") == "overall").withColumn("signature", F.lit(json.dumps(self.signature))),
             "automl_best_run",
         )
-        return stored
+        self._best = best
+        return best
 
     def chosen(self, scope: str = "overall") -> tuple[object, list[tuple[str, str]], str, str]:
         """The stored model of a best-run scope: (model, signature, run_id, path)."""
@@ -189,6 +202,8 @@ class ModelRun:
     def evaluation_report(self) -> DataFrame:
         """Model against seed and constant baselines on the holdout games; stored, history appended,
         and the chosen model marked champion (no gate on its score)."""
+        if self._report is not None:
+            return self._report
         holdout = self.holdout_predictions()
         seed = ev.seed_baseline_probabilities(canonical_matchups(self.data.src.bracket_results), self.data.parsed_seeds)
         both = holdout.join(seed.select("game_id", F.col("p").alias("seed_p")), "game_id", "left")
@@ -207,10 +222,11 @@ class ModelRun:
         report = self.spark.createDataFrame(
             rows, "metric string, model_value double, seed_baseline double, random_baseline double"
         )
-        stored = self.store.write(report, "model_evaluation_metrics")
+        self.store.write(report, "model_evaluation_metrics")
         self.append_history(m["log_loss"], m["accuracy"], m["brier"], model_auc, s["seed_log_loss"])
         self.mark_champion()
-        return stored
+        self._report = report
+        return report
 
     def append_history(self, log_loss, accuracy, brier, auc, seed_log_loss) -> None:
         row = self.spark.createDataFrame(
