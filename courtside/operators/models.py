@@ -10,7 +10,9 @@ Three families run on the same training rows and are scored on the same validati
   fits leave it free (a small departure from a penalised intercept).
 * random forests (``numTrees``, ``maxDepth`` (30, MLlib's limit, for unlimited),
   ``minInstancesPerNode``, ``featureSubsetStrategy``), whose probability is the mean of the
-  trees' normalised leaf class shares.
+  trees' normalised leaf class shares. Deep trees cache each row's node id instead of shipping
+  the trees to every task, and aggregate more nodes per pass (1 GB), which cuts the passes over
+  the data several-fold for the unlimited-depth setting.
 * gradient-boosted trees on the logistic loss (``maxIter``, ``maxDepth``, ``stepSize``,
   ``subsamplingRate``, ``featureSubsetStrategy`` for the input share, and four rows per unit of
   minimum child weight, the hessian of the logistic loss being at most 1/4 per row).
@@ -146,6 +148,7 @@ def build_estimator(trial: Trial, inputs: Sequence[str], n_train: int,
             maxDepth=30 if p["max_depth"] is None else p["max_depth"],
             minInstancesPerNode=p["min_rows_per_leaf"],
             featureSubsetStrategy=share if isinstance(share, str) else repr(float(share)), seed=SEED,
+            cacheNodeIds=True, maxMemoryInMB=1024,
         )
         return Pipeline(stages=[_assembler(inputs), rf])
     if trial.model_type == "boosted":

@@ -52,6 +52,14 @@ class ModelRun:
     def split(self, name: str) -> DataFrame:
         return self.labelled.where(F.col("split") == name).drop("split")
 
+    @cached_property
+    def fit_rows(self) -> DataFrame:
+        """Training rows spread over the cluster for the iterative fits: at least 1,000 rows per
+        partition, at most one partition per core, cached because every trial reads them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = max(1, min(cores, self.n_train // 1000))
+        return self.split("train").repartition(parts).cache()
+
     @cached_property
     def n_train(self) -> int:
         return self.split("train").count()
@@ -81,7 +89,7 @@ class ModelRun:
         if not force and path_exists(self.spark, self.store.path(record_name)) \
                 and path_exists(self.spark, f"{model_path}/signature.json"):
             return self.store.read_json(record_name)
-        train = self.split("train")
+        train = self.fit_rows
         validate = self.split("validate")
         stats = self._stats_rows if trial.model_type == "logistic" else None
         estimator = md.build_estimator(trial, INPUT_COLUMNS, self.n_train, stats)
@@ -105,6 +113,7 @@ class ModelRun:
         the standardisation values) is settled before the trials start in parallel.
         """
         self.n_train
+        self.fit_rows
         self.signature
         if any(t.model_type == "logistic" for t in trials):
             self._stats_rows
