@@ -100,10 +100,13 @@ class LeagueData:
         """The stored team-season feature table, built and written unless it already exists.
 
         Stored partitioned by season, one file per season, so that a refresh can replace the
-        seasons it touches in place.
+        seasons it touches in place. The settled games feed five aggregates and the Elo fold, so
+        they are written once first and every branch reads the stored rows instead of settling
+        the fed results again.
         """
         def build():
-            return self.build_team_features().repartition("season")
+            settled = self.store.write(self.valid_games, "settled_games")
+            return self.with_games(settled).build_team_features().repartition("season")
 
         stored = self.store.materialize("team_season_features", build, force=force, partition_by=("season",))
         return stored.select(*feat.TEAM_SEASON_FEATURE_COLUMNS)
