@@ -36,8 +36,9 @@ class ModelRun:
         self.spark = spark
         self.data = data or LeagueData(spark, root)
         self.store = self.data.store
-        cores = spark.sparkContext.defaultParallelism
-        self.parallelism = parallelism or max(2, min(15, cores))
+        # The fits are bound by MLlib's per-job latency (a few small jobs per boosting round or
+        # optimiser step), not by cores, so every trial of the grid runs at once by default.
+        self.parallelism = parallelism or len(md.all_trials())
         self._models: dict[str, object] = {}
         self._grid: DataFrame | None = None
         self._best: DataFrame | None = None
@@ -54,10 +55,12 @@ class ModelRun:
 
     @cached_property
     def fit_rows(self) -> DataFrame:
-        """Training rows spread over the cluster for the iterative fits: at least 1,000 rows per
-        partition, at most one partition per core, cached because every trial reads them."""
+        """Training rows spread over the cluster for the iterative fits, cached because every
+        trial reads them. Trials run ``parallelism`` at a time, so each fit gets its share of the
+        cores: at most ``cores / parallelism`` partitions, and at least 1,000 rows in each, since
+        a boosting round costs a few jobs whose overhead grows with the task count."""
         cores = self.spark.sparkContext.defaultParallelism
-        parts = max(1, min(cores, self.n_train // 1000))
+        parts = max(1, min(cores // self.parallelism, self.n_train // 1000))
         return self.split("train").repartition(parts).cache()
 
     @cached_property
