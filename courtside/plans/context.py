@@ -30,6 +30,7 @@ class LeagueData:
         self.src = sources or Sources(spark, root)
         self.store = store or TableStore.for_source(spark, root)
         self.current_season = current_season
+        self._stored: dict[str, DataFrame] = {}
 
     def with_games(self, valid_games: DataFrame) -> LeagueData:
         """The same tables and store, with ``valid_games`` in place of the settled fed results."""
@@ -96,6 +97,21 @@ class LeagueData:
 
     # Stored feature tables -------------------------------------------------------------------
 
+    def _materialize(self, name: str, build, force: bool, partition_by=None) -> DataFrame:
+        """The stored table ``name``, built at most once per instance.
+
+        The inputs of one instance do not change, so a table built (or forced) once is reused by
+        every later request of the same instance: a job that forces several tables rebuilds each
+        once, and never overwrites a table under a reader it has already handed out.
+        """
+        if name not in self._stored:
+            self._stored[name] = self.store.materialize(name, build, force=force, partition_by=partition_by)
+        return self._stored[name]
+
+    def forget(self, name: str) -> None:
+        """Drop the reader of ``name`` after the table was rewritten in place."""
+        self._stored.pop(name, None)
+
     def team_features(self, force: bool = False) -> DataFrame:
         """The stored team-season feature table, built and written unless it already exists.
 
@@ -108,7 +124,7 @@ class LeagueData:
             settled = self.store.write(self.valid_games, "settled_games")
             return self.with_games(settled).build_team_features().repartition("season")
 
-        stored = self.store.materialize("team_season_features", build, force=force, partition_by=("season",))
+        stored = self._materialize("team_season_features", build, force, partition_by=("season",))
         return stored.select(*feat.TEAM_SEASON_FEATURE_COLUMNS)
 
     def training_features(self, force: bool = False) -> DataFrame:
@@ -118,7 +134,7 @@ class LeagueData:
         def build():
             return training_features(self.src.bracket_results, self.team_features(force=force))
 
-        return self.store.materialize("training_features", build, force=force)
+        return self._materialize("training_features", build, force)
 
     def training_features_unfilled(self) -> DataFrame:
         """Training pairs as built, before the final zero fill, for auditing."""
@@ -133,4 +149,4 @@ class LeagueData:
         def build():
             return scoring_features(self.src.matchup_template, self.src.league_teams, self.team_features(force=force))
 
-        return self.store.materialize("scoring_features", build, force=force)
+        return self._materialize("scoring_features", build, force)
