@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm.exact_dedup import deduplicate_exactly
 from courtside.llm.language_id import documents_with_language
+from courtside.llm.simhash import one_of_each_group
 from courtside.llm.staging import staged
 from courtside.sources.tables import read_table
 
@@ -22,9 +23,14 @@ def exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return deduplicate_exactly(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    return one_of_each_group(docs)
+
+
 STAGES = [
     ("language_id", known_language),
     ("exact_dedup", exact_copies),
+    ("simhash_near_dedup", near_copies),
 ]
 
 

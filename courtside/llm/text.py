@@ -33,3 +33,13 @@ def text_pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
             end = space if space > 0 else end
         yield text[at:end]
         at = end
+
+
+def byte_pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A long text in pieces of at least ``size`` bytes, cut only before a space or at the end."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
