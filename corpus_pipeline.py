@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.llm.decontamination import without_benchmark
 from courtside.llm.exact_dedup import deduplicate_exactly
 from courtside.llm.language_id import documents_with_language
 from courtside.llm.simhash import one_of_each_group
@@ -27,10 +28,15 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return one_of_each_group(docs)
 
 
+def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    return without_benchmark(docs, read_table(spark, root, "benchmark"))
+
+
 STAGES = [
     ("language_id", known_language),
     ("exact_dedup", exact_copies),
     ("simhash_near_dedup", near_copies),
+    ("decontamination", benchmark_passages),
 ]
 
 
