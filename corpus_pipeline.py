@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.llm.decontamination import without_benchmark
 from courtside.llm.exact_dedup import deduplicate_exactly
 from courtside.llm.language_id import documents_with_language
+from courtside.llm.packing import packed_sequences
 from courtside.llm.simhash import one_of_each_group
 from courtside.llm.staging import staged
 from courtside.sources.tables import read_table
@@ -32,11 +33,16 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return without_benchmark(docs, read_table(spark, root, "benchmark"))
 
 
+def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    return packed_sequences(docs)
+
+
 STAGES = [
     ("language_id", known_language),
     ("exact_dedup", exact_copies),
     ("simhash_near_dedup", near_copies),
     ("decontamination", benchmark_passages),
+    ("packing", training_sequences),
 ]
 
 
