@@ -122,7 +122,8 @@ class Scorer(dict):
 
 def _rows(counts: dict[str, Counter], kind: int) -> Iterator[pd.DataFrame]:
     for lang, terms in counts.items():
-        yield pd.DataFrame({"lang": lang, "kind": kind, "term": list(terms.keys()), "n": list(terms.values())})
+        if terms:
+            yield pd.DataFrame({"lang": lang, "kind": kind, "term": list(terms.keys()), "n": list(terms.values())})
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
