@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,15 +60,6 @@ def matchup_part(matchup: Column, index: int, dtype: str) -> Column:
     return F.when(part.rlike(r"^-?[0-9]+$"), part.try_cast(dtype))
 
 
-def region_name(code: Column, names: Mapping[str, str], default: Column | None = None) -> Column:
-    """Display name of a region letter from a fixed map, else ``default``."""
-    pairs = []
-    for key, value in names.items():
-        pairs.extend([F.lit(key), F.lit(value)])
-    looked_up = F.try_element_at(F.create_map(*pairs), code)
-    return looked_up if default is None else F.coalesce(looked_up, default)
-
-
 def season_region_name(code: Column, w: Column, x: Column, y: Column, z: Column) -> Column:
     """Display name of region letter ``code`` from a league-season's four region columns."""
     return (

@@ -1,10 +1,9 @@
 """A 1-based position over a total order, without moving every row into one partition.
 
-``Window.orderBy`` with no partition sends all rows to one task. Here the rows are range-
-partitioned and sorted within partitions; ``monotonically_increasing_id`` then numbers rows in
-partition order (partition id in the upper bits, row index in the lower 33), and a table of
-per-partition counts, one row per partition, gives each partition's offset. Both branches
-read the same range exchange, which Spark reuses, so counts and rows agree.
+``Window.orderBy`` with no partition sends all rows to one task. Here the rows are range-partitioned
+and sorted within partitions, numbered within each, and checkpointed. Range boundaries come from a
+sample and can differ between two runs of one plan, so the counts that give each partition its
+offset are taken from those stored rows, never from a second shuffle.
 """
 
 from __future__ import annotations
@@ -14,17 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add ``name``: the row's 1-based position in ``order`` (which must be a total order)."""
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     tagged = ranged.select(
         "*", F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))).alias("_local"),
-    )
+    ).checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

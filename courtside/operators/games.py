@@ -146,8 +146,3 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
         .select("game_id", "_v.*")
         .select(*STORED_MERGED_COLUMNS)
     )
-
-
-def upsert_result_drops(valid: DataFrame, valid_lines: DataFrame) -> DataFrame:
-    """Valid games merged with valid drop lines: new games inserted, newer versions replacing."""
-    return merge_latest(result_candidates(valid).unionByName(drop_candidates(valid_lines)))

@@ -6,8 +6,9 @@ Three families run on the same training rows and are scored on the same validati
 * logistic regression on standardised inputs (training mean, population deviation, 1 for a
   constant input). L2 with C minimises ``0.5 |w|^2 + C * sum(log loss)``; dividing by ``C n``
   gives MLlib's ``regParam = 1 / (C n)`` on the same standardised inputs. L1 uses
-  ``elasticNetParam = 1`` with the same scaling; MLlib never penalises the intercept, so the L1
-  fits leave it free (a small departure from a penalised intercept).
+  ``elasticNetParam = 1`` with the same scaling and penalises the intercept too: the intercept is
+  the weight of a constant input, and each row comes a second time with all inputs negated and the
+  label flipped, which leaves the loss as it is and both labels equally frequent.
 * random forests (``numTrees``, ``maxDepth`` (30, MLlib's limit, for unlimited),
   ``minInstancesPerNode``, ``featureSubsetStrategy``), whose probability is the mean of the
   trees' normalised leaf class shares. Deep trees cache each row's node id instead of shipping
@@ -42,6 +43,8 @@ from courtside.operators.evaluation import metric_columns
 SEED = 42
 LABEL = "team1_won"
 TRIAL_EPS = 1e-6
+#: A standardised input that is always 1; its weight is a penalised intercept.
+CONSTANT = "z_constant"
 
 
 @dataclass(frozen=True)
@@ -121,7 +124,7 @@ def standardize_stats(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def standardizer(stats: Sequence[tuple[str, float, float]]) -> SQLTransformer:
     """A pipeline stage adding ``z_<input> = (input - mean) / scale`` with the training values."""
     terms = ", ".join(f"(CAST(`{c}` AS DOUBLE) - ({m!r})) / ({s!r}) AS `z_{c}`" for c, m, s in stats)
-    return SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__")
+    return SQLTransformer(statement=f"SELECT *, {terms}, 1.0D AS {CONSTANT} FROM __THIS__")
 
 
 # Estimators --------------------------------------------------------------------------------
@@ -130,17 +133,33 @@ def _assembler(cols: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="keep")
 
 
-def build_estimator(trial: Trial, inputs: Sequence[str], n_train: int,
-                    stats: Sequence[tuple[str, float, float]] | None = None) -> Pipeline:
-    p = trial.params
+def fit_logistic(trial: Trial, train: DataFrame, inputs: Sequence[str], n_train: int,
+                 stats: Sequence[tuple[str, float, float]]) -> PipelineModel:
+    """A logistic fit on standardised inputs; with L1, the intercept is penalised like any weight."""
+    p, lasso = trial.params, trial.params["penalty"] == "l1"
+    scaled = [f"z_{c}" for c in inputs] + [CONSTANT] * lasso
+    prepare, assemble = standardizer(stats), _assembler(scaled)
+    rows = prepare.transform(train).select(LABEL, *scaled)
+    if lasso:
+        rows = rows.unionByName(rows.select((1 - F.col(LABEL)).alias(LABEL), *[(-F.col(c)).alias(c) for c in scaled]))
+    estimator = LogisticRegression(
+        featuresCol="features", labelCol=LABEL, maxIter=p["max_iter"], regParam=1.0 / (p["C"] * n_train),
+        elasticNetParam=1.0 if lasso else 0.0, standardization=False, fitIntercept=not lasso, tol=1e-8,
+    )
+    return PipelineModel(stages=[prepare, assemble, estimator.fit(assemble.transform(rows))])
+
+
+def fit_trial(trial: Trial, train: DataFrame, inputs: Sequence[str], n_train: int,
+              stats: Sequence[tuple[str, float, float]] | None = None) -> PipelineModel:
+    """Fit one trial; ``stats`` are the standardisation values that logistic trials need."""
     if trial.model_type == "logistic":
-        reg = 1.0 / (p["C"] * n_train)
-        lr = LogisticRegression(
-            featuresCol="features", labelCol=LABEL, maxIter=p["max_iter"], regParam=reg,
-            elasticNetParam=0.0 if p["penalty"] == "l2" else 1.0, standardization=False,
-            fitIntercept=True, tol=1e-8,
-        )
-        return Pipeline(stages=[standardizer(stats), _assembler([f"z_{c}" for c in inputs]), lr])
+        return fit_logistic(trial, train, inputs, n_train, stats)
+    return build_estimator(trial, inputs).fit(train)
+
+
+def build_estimator(trial: Trial, inputs: Sequence[str]) -> Pipeline:
+    """The pipeline of a tree trial."""
+    p = trial.params
     if trial.model_type == "forest":
         share = p["inputs_per_split"]
         rf = RandomForestClassifier(
@@ -204,10 +223,10 @@ def input_signature(df: DataFrame, inputs: Sequence[str]) -> list[tuple[str, str
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, signature: Sequence[tuple[str, str]]) -> None:
-    """Store a fitted pipeline and, beside it, its ordered input signature."""
+    """Store a fitted pipeline in a new folder and, last, its ordered input signature beside it."""
     from courtside.sources.store import write_text_file
 
-    model.write().overwrite().save(path)
+    model.save(path)
     write_text_file(spark, f"{path}/signature.json", json.dumps([list(s) for s in signature]))
 
 

@@ -1,21 +1,24 @@
-"""End-of-season Elo ratings, folded over each league's valid games in time order.
+"""End-of-season Elo ratings, folded over valid games in time order.
 
 Elo is a sequential fold: every game reads the ratings left by the previous one, so no window
-or aggregate can express it. The fold runs on executors: games are hash-partitioned by league and
-sorted within partitions (Spark's external sort, which spills), then ``mapInPandas`` streams the
-sorted Arrow batches through a per-league state of one number per team. Leagues fold in
-parallel; memory per task is the state of the current league, never its games.
-
-Rules: a team first seen starts at ``init``. Before a league's first game of a new season,
-every known team's rating is recorded for the season just ended, then moved to
-``carry * r + (1 - carry) * mean`` (once per change, even across skipped seasons). The home side
-gets ``home_adv`` in the expectation only; the winner gains and the loser loses
-``k * (1 - e)``. The last season is recorded without regression. Updates are zero-sum and
+or aggregate can express it. But games of different teams do not touch each other, and a team
+belongs to one league. So a task folds all its leagues together, day by day: games are
+hash-partitioned by league and sorted by time within partitions (Spark's external sort, which
+spills), and ``mapInPandas`` streams them through one array of ratings. A day's games are
+updated at once; where a team plays twice, its second game waits for the first. Memory per task
+is one number per team, never its games.
+
+Rules: a team first seen starts at ``init``. Before a league's first game of a new season, the
+ratings of its known teams are recorded for its last season and drawn towards their mean: a team
+keeps the share ``carry`` of its distance. The home side gets ``home_adv`` in the expectation only;
+the winner gains and the loser loses ``k`` times the loser's expectation. Updates are zero-sum and
 newcomers enter at ``init``, so each league-season mean stays ``init``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,72 +28,74 @@ ELO_SCHEMA = "league_id bigint, season int, team_id bigint, elo_rating double"
 _FOLD_COLUMNS = ("league_id", "season", "day_num", "game_id", "w_team_id", "l_team_id", "w_loc")
 
 
+def waves(winners: np.ndarray, losers: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of games that can be updated together: each the first open one of both its teams."""
+    open_ = np.arange(len(winners))
+    while len(open_):
+        sides = np.stack([winners[open_], losers[open_]], axis=1).ravel()
+        first = np.zeros(len(sides), bool)
+        first[np.unique(sides, return_index=True)[1]] = True
+        ready = first[::2] & first[1::2]
+        yield open_[ready]
+        open_ = open_[~ready]
+
+
+class _Standings:
+    """Ratings of all teams of a task; a team that has not played yet has none (NaN)."""
+
+    def __init__(self, k: float, home_adv: float, init: float, carry: float):
+        self.k, self.home_adv, self.init, self.carry = k, home_adv, init, carry
+        self.slots: dict[int, int] = {}
+        self.team, self.league, self.rating = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.season: dict[int, int] = {}
+
+    def places(self, teams: np.ndarray, leagues: np.ndarray) -> np.ndarray:
+        """The array position of each team, with room for new ones."""
+        ids, first, inverse = np.unique(teams, return_index=True, return_inverse=True)
+        new = np.array([i for i, team in enumerate(ids.tolist()) if team not in self.slots], np.int64)
+        self.slots.update(zip(ids[new].tolist(), range(len(self.team), len(self.team) + len(new))))
+        self.team = np.append(self.team, ids[new])
+        self.league = np.append(self.league, leagues[first[new]])
+        self.rating = np.append(self.rating, np.full(len(new), np.nan))
+        return np.array([self.slots[team] for team in ids.tolist()], np.int64)[inverse]
+
+    def close_season(self, league: int) -> pd.DataFrame:
+        """Record a league's ratings for its last season, and draw them towards their mean."""
+        known = np.flatnonzero((self.league == league) & ~np.isnan(self.rating))
+        ended = self.rating[known]
+        self.rating[known] = ended.mean() + self.carry * (ended - ended.mean())
+        return pd.DataFrame({"league_id": league, "season": np.int32(self.season[league]),
+                             "team_id": self.team[known], "elo_rating": ended})
+
+    def play(self, winners: np.ndarray, losers: np.ndarray, edge: np.ndarray) -> None:
+        """One update of games without a team in common; ``edge`` is the winner's venue bonus."""
+        up, down = (np.where(np.isnan(r), self.init, r) for r in (self.rating[winners], self.rating[losers]))
+        gain = self.k / (1.0 + 10.0 ** ((up + edge - down) / 400.0))
+        self.rating[winners], self.rating[losers] = up + gain, down - gain
+
+
 def _elo_fold(k: float, home_adv: float, init: float, carry: float):
-    def fold(batches):
-        league = None
-        season = None
-        ratings: dict[int, float] = {}
-        out_league: list[int] = []
-        out_season: list[int] = []
-        out_team: list[int] = []
-        out_rating: list[float] = []
-
-        def record():
-            for team, rating in ratings.items():
-                out_league.append(league)
-                out_season.append(season)
-                out_team.append(team)
-                out_rating.append(rating)
-
-        def flush():
-            frame = pd.DataFrame({
-                "league_id": pd.array(out_league, dtype="int64"),
-                "season": pd.array(out_season, dtype="int32"),
-                "team_id": pd.array(out_team, dtype="int64"),
-                "elo_rating": pd.array(out_rating, dtype="float64"),
-            })
-            out_league.clear()
-            out_season.clear()
-            out_team.clear()
-            out_rating.clear()
-            return frame
-
-        for pdf in batches:
-            leagues = pdf["league_id"].to_numpy()
-            seasons = pdf["season"].to_numpy()
-            winners = pdf["w_team_id"].to_numpy()
-            losers = pdf["l_team_id"].to_numpy()
-            venues = pdf["w_loc"].to_numpy(dtype=object)
-            for i in range(len(pdf)):
-                lg = int(leagues[i])
-                s = int(seasons[i])
-                if lg != league:
-                    if league is not None:
-                        record()
-                    league, season, ratings = lg, s, {}
-                elif s != season:
-                    record()
-                    mean = float(np.mean(list(ratings.values()))) if ratings else init
-                    for team in ratings:
-                        ratings[team] = carry * ratings[team] + (1.0 - carry) * mean
-                    season = s
-                w = int(winners[i])
-                lo = int(losers[i])
-                rw = ratings.setdefault(w, init)
-                rl = ratings.setdefault(lo, init)
-                venue = venues[i]
-                hw = home_adv if venue == "H" else 0.0
-                hl = home_adv if venue == "A" else 0.0
-                expected = 1.0 / (1.0 + 10.0 ** ((rl + hl - rw - hw) / 400.0))
-                delta = k * (1.0 - expected)
-                ratings[w] = rw + delta
-                ratings[lo] = rl - delta
-            if out_league:
-                yield flush()
-        if league is not None:
-            record()
-        if out_league:
-            yield flush()
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = _Standings(k, home_adv, init, carry)
+        for games in batches:
+            if games.empty:
+                continue
+            leagues, seasons = games["league_id"].to_numpy(), games["season"].to_numpy()
+            places = table.places(games[["w_team_id", "l_team_id"]].to_numpy().ravel(), np.repeat(leagues, 2))
+            winners, losers = places[::2], places[1::2]
+            edge = home_adv * ((games["w_loc"] == "H").to_numpy().astype(float) - (games["w_loc"] == "A").to_numpy())
+            days = games["day_num"].to_numpy()
+            cuts = np.flatnonzero((seasons[1:] != seasons[:-1]) | (days[1:] != days[:-1])) + 1
+            for day in np.split(np.arange(len(games)), cuts):
+                season = int(seasons[day[0]])
+                for league in np.unique(leagues[day]).tolist():
+                    if table.season.get(league, season) != season:
+                        yield table.close_season(league)
+                    table.season[league] = season
+                for wave in waves(winners[day], losers[day]):
+                    table.play(winners[day[wave]], losers[day[wave]], edge[day[wave]])
+        for league in table.season:
+            yield table.close_season(league)
 
     return fold
 
@@ -110,18 +115,6 @@ def elo_ratings(
     ordered = (
         valid_games.select(*_FOLD_COLUMNS)
         .repartition("league_id")
-        .sortWithinPartitions("league_id", "season", "day_num", "game_id")
+        .sortWithinPartitions("season", "day_num", "game_id")
     )
     return ordered.mapInPandas(_elo_fold(k, home_adv, init, carry), ELO_SCHEMA)
-
-
-def elo_ratings_local(games: pd.DataFrame, k: float = 32.0, home_adv: float = 100.0,
-                      init: float = 1500.0, carry: float = 0.75) -> pd.DataFrame:
-    """The same fold over an in-memory frame; used to check small cases."""
-    ordered = games.sort_values(["league_id", "season", "day_num", "game_id"])
-    fold = _elo_fold(k, home_adv, init, carry)
-    parts = list(fold(iter([ordered[list(_FOLD_COLUMNS)]])))
-    if not parts:
-        return pd.DataFrame(columns=["league_id", "season", "team_id", "elo_rating"])
-    return pd.concat(parts, ignore_index=True)
-

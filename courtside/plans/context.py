@@ -97,34 +97,28 @@ class LeagueData:
 
     # Stored feature tables -------------------------------------------------------------------
 
-    def _materialize(self, name: str, build, force: bool, partition_by=None) -> DataFrame:
+    def _materialize(self, name: str, build, force: bool, key: str | None = None) -> DataFrame:
         """The stored table ``name``, built at most once per instance.
 
         The inputs of one instance do not change, so a table built (or forced) once is reused by
-        every later request of the same instance: a job that forces several tables rebuilds each
-        once, and never overwrites a table under a reader it has already handed out.
+        every later request of the same instance.
         """
         if name not in self._stored:
-            self._stored[name] = self.store.materialize(name, build, force=force, partition_by=partition_by)
+            self._stored[name] = self.store.materialize(name, build, force=force, key=key)
         return self._stored[name]
 
-    def forget(self, name: str) -> None:
-        """Drop the reader of ``name`` after the table was rewritten in place."""
-        self._stored.pop(name, None)
-
     def team_features(self, force: bool = False) -> DataFrame:
         """The stored team-season feature table, built and written unless it already exists.
 
-        Stored partitioned by season, one file per season, so that a refresh can replace the
-        seasons it touches in place. The settled games feed five aggregates and the Elo fold, so
-        they are written once first and every branch reads the stored rows instead of settling
-        the fed results again.
+        Stored in folders by season, one file each, so that readers of a season open no other. The
+        settled games feed five aggregates and the Elo fold, so they are written once first and
+        every branch reads the stored rows instead of settling the fed results again.
         """
         def build():
             settled = self.store.write(self.valid_games, "settled_games")
             return self.with_games(settled).build_team_features().repartition("season")
 
-        stored = self._materialize("team_season_features", build, force, partition_by=("season",))
+        stored = self._materialize("team_season_features", build, force, key="season")
         return stored.select(*feat.TEAM_SEASON_FEATURE_COLUMNS)
 
     def training_features(self, force: bool = False) -> DataFrame:

@@ -82,10 +82,12 @@ def prediction_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_round_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Write the first-round table of the seed baseline and return it."""
     data = LeagueData(spark, root)
     preds = _stored_predictions(data)
     enriched = pr.enrich_predictions(preds, data.src.league_teams, data.current_seeds())
-    return pr.first_round_preview(enriched, preds, data.src.league_seasons, data.current_season)
+    first = pr.first_round_preview(enriched, preds, data.src.league_seasons, data.current_season)
+    return data.store.write(first, "first_round_baseline")
 
 
 def seeded_teams(spark: SparkSession, root: str) -> DataFrame:

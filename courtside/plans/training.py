@@ -1,14 +1,16 @@
 """Training, selection, evaluation and scoring jobs.
 
-Each trial stores its fitted pipeline (with the input signature beside it) and one metrics
-row; a later job reuses stored trials unless forced, so the grid is fitted once per source and
-every job downstream of it (selection, importances, holdout scoring, template scoring) reads
-the stored models. No validation, holdout or current-season row enters a fit.
+Each trial stores its fitted pipeline (with the input signature beside it) in a new folder and
+then one record that names it. A later job reuses a stored trial while its settings and the
+training rows are the same, so the grid is fitted once per state of the data and every job
+downstream of it (selection, importances, holdout scoring, template scoring) reads the stored
+models. No validation, holdout or current-season row enters a fit.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,12 +22,13 @@ from courtside.operators import models as md
 from courtside.operators import predictions as pr
 from courtside.operators.matchups import INPUT_COLUMNS, canonical_matchups, season_split
 from courtside.plans.context import LeagueData
-from courtside.sources.store import path_exists
 
 TRIAL_COLUMNS = ("run_id", "model_type", "params", "train_log_loss", "val_log_loss", "val_accuracy",
                  "val_brier", "model_path")
 TREE_FAMILIES = ("boosted", "forest")
 SCORE_EPS = 0.001
+#: A boosting round costs a few jobs whose overhead grows with the task count, so tasks are not small.
+ROWS_PER_PARTITION = 20_000
 
 
 class ModelRun:
@@ -55,13 +58,20 @@ class ModelRun:
 
     @cached_property
     def fit_rows(self) -> DataFrame:
-        """Training rows spread over the cluster for the iterative fits, cached because every
-        trial reads them. Trials run ``parallelism`` at a time, so each fit gets its share of the
-        cores: at most ``cores / parallelism`` partitions, and at least 1,000 rows in each, since
-        a boosting round costs a few jobs whose overhead grows with the task count."""
-        cores = self.spark.sparkContext.defaultParallelism
-        parts = max(1, min(cores // self.parallelism, self.n_train // 1000))
-        return self.split("train").repartition(parts).cache()
+        """Training rows for the iterative fits, cached because every trial reads them.
+
+        Their partitions follow from the number of rows alone, and each holds the same rows in the
+        same order on any cluster: tree learners draw their samples per partition."""
+        parts = -(-self.n_train // ROWS_PER_PARTITION) or 1
+        return self.split("train").repartition(parts, "game_id").sortWithinPartitions("game_id").cache()
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes with any row, label or input that a trial is fitted or scored on."""
+        rows = self.labelled.where(F.col("split").isin("train", "validate"))
+        found = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(
+            F.xxhash64("game_id", "split", md.LABEL, *INPUT_COLUMNS).cast("decimal(38,0)")).alias("total")).first()
+        return f"{found['n']}:{found['total']}"
 
     @cached_property
     def n_train(self) -> int:
@@ -83,30 +93,31 @@ class ModelRun:
     # Trials --------------------------------------------------------------------------------
 
     def _trial_record_path(self, trial: md.Trial) -> str:
-        return f"trials/{trial.run_id}.json"
+        return f"trials/{trial.run_id}"
+
+    def fit(self, trial: md.Trial):
+        stats = self._stats_rows if trial.model_type == "logistic" else None
+        self._models[trial.run_id] = md.fit_trial(trial, self.fit_rows, INPUT_COLUMNS, self.n_train, stats)
+        return self._models[trial.run_id]
 
     def fit_trial(self, trial: md.Trial, force: bool = False) -> dict:
-        """Fit (or reuse) one trial; store its model and metrics row."""
+        """Fit (or reuse) one trial; store its model and then its record."""
         record_name = self._trial_record_path(trial)
-        model_path = self.store.path(f"models/{trial.run_id}")
-        if not force and path_exists(self.spark, self.store.path(record_name)) \
-                and path_exists(self.spark, f"{model_path}/signature.json"):
-            return self.store.read_json(record_name)
-        train = self.fit_rows
-        validate = self.split("validate")
-        stats = self._stats_rows if trial.model_type == "logistic" else None
-        estimator = md.build_estimator(trial, INPUT_COLUMNS, self.n_train, stats)
-        model = estimator.fit(train)
-        train_m = md.trial_metrics(model, train)
-        val_m = md.trial_metrics(model, validate)
+        stored = None if force else self.store.read_record(record_name)
+        if stored and (stored["params"], stored["fitted_on"]) == (trial.params_text, self.fingerprint):
+            return stored
+        model = self.fit(trial)
+        train_m = md.trial_metrics(model, self.fit_rows)
+        val_m = md.trial_metrics(model, self.split("validate"))
+        model_path = self.store.path(f"models/{trial.run_id}-{uuid.uuid4().hex}")
         md.save_model(self.spark, model, model_path, self.signature)
-        self._models[trial.run_id] = model
         record = {
             "run_id": trial.run_id, "model_type": trial.model_type, "params": trial.params_text,
             "train_log_loss": train_m["log_loss"], "val_log_loss": val_m["log_loss"],
             "val_accuracy": val_m["accuracy"], "val_brier": val_m["brier"], "model_path": model_path,
+            "fitted_on": self.fingerprint,
         }
-        self.store.write_json(record_name, record)
+        self.store.write_record(record_name, record)
         return record
 
     def trials_frame(self, trials: list[md.Trial], force: bool = False) -> DataFrame:
@@ -117,6 +128,7 @@ class ModelRun:
         """
         self.n_train
         self.fit_rows
+        self.fingerprint
         self.signature
         if any(t.model_type == "logistic" for t in trials):
             self._stats_rows
@@ -174,9 +186,8 @@ class ModelRun:
 
     def chosen(self, scope: str = "overall") -> tuple[object, list[tuple[str, str]], str, str]:
         """The stored model of a best-run scope: (model, signature, run_id, path)."""
-        if not self.store.exists("best_run"):
-            self.best_runs()
-        row = self.store.read("best_run").where(F.col("scope") == scope).first()
+        best = self._best if self._best is not None or not self.store.exists("best_run") else self.store.read("best_run")
+        row = (self.best_runs() if best is None else best).where(F.col("scope") == scope).first()
         if row is None:
             raise ValueError(f"no best run for scope {scope!r}")
         run_id, path = row["run_id"], row["model_path"]
@@ -246,17 +257,20 @@ class ModelRun:
             "log_loss double, accuracy double, brier_score double, auc_roc double, seed_log_loss double",
         ).select(F.current_timestamp().alias("eval_date"), "*",
                  F.unix_micros(F.current_timestamp()).alias("appended_at_us"))
-        self.store.write(row, "model_metrics", mode="append")
+        self.store.append(row, "model_metrics")
 
     def mark_champion(self) -> None:
         _, _, run_id, path = self.chosen("overall")
         row = self.spark.createDataFrame([("champion", run_id, path)], "alias string, run_id string, model_path string")
-        self.store.write(row.withColumn("marked_at", F.current_timestamp()), "model_aliases", mode="append")
+        self.store.append(row.withColumn("marked_at", F.current_timestamp()), "model_aliases")
 
     def latest_metrics(self) -> DataFrame:
-        """The newest stored evaluation as one wide row; ties on the date go to the last appended."""
+        """The newest stored evaluation as one wide row; ties on the date go to the last appended.
+
+        Without an evaluation so far there is no row."""
         if not self.store.exists("model_metrics"):
-            self.evaluation_report()
+            return self.spark.createDataFrame([], "eval_date timestamp, log_loss double, accuracy double, "
+                                                  "brier_score double, auc_roc double, seed_log_loss double")
         history = self.store.read("model_metrics")
         latest = history.orderBy(F.col("eval_date").desc(), F.col("appended_at_us").desc()).limit(1)
         return latest.select("eval_date", "log_loss", "accuracy", "brier_score", "auc_roc", "seed_log_loss")
@@ -320,11 +334,12 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the chosen model with its signature, load it back and score the template with both."""
+    """Fit the chosen trial, store it with its signature, load it back and score the template with both."""
     run = _run(spark, root)
-    model, signature, run_id, _ = run.chosen("overall")
-    path = run.store.path(f"models/roundtrip_{run_id}")
-    md.save_model(spark, model, path, signature)
+    _, signature, run_id, _ = run.chosen("overall")
+    fitted = run.fit(next(t for t in md.all_trials() if t.run_id == run_id))
+    path = run.store.path(f"models/roundtrip_{run_id}-{uuid.uuid4().hex}")
+    md.save_model(spark, fitted, path, signature)
     loaded, loaded_signature = md.load_model(spark, path)
     if [tuple(s) for s in loaded_signature] != [tuple(s) for s in signature]:
         raise AssertionError("stored signature differs from the model's")
@@ -334,7 +349,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     )
     names = [n for n, _ in signature]
     aligned = md.align_features(run.data.scoring_features(), signature, ["matchup_id"])
-    before = md.probability(model, aligned, ["matchup_id", *names], "pred_before")
+    before = md.probability(fitted, aligned, ["matchup_id", *names], "pred_before")
     after = md.probability(loaded, before, ["matchup_id", "pred_before"], "pred_after")
     return after.select("matchup_id", "pred_before", "pred_after")
 
@@ -348,8 +363,13 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_improvement(spark: SparkSession, root: str) -> DataFrame:
-    """Percent log-loss improvement of the model over the constant and the seed baselines."""
-    report = _run(spark, root).evaluation_report().where(F.col("metric") == "log_loss")
+    """Percent log-loss improvement of the model over the constant and the seed baselines.
+
+    Reads the stored evaluation; only where there is none yet, one is run."""
+    run = _run(spark, root)
+    stored = run.store.exists("model_evaluation_metrics")
+    report = run.store.read("model_evaluation_metrics") if stored else run.evaluation_report()
+    report = report.where(F.col("metric") == "log_loss")
     return report.select(
         (F.lit(100.0) * F.try_divide(F.col("random_baseline") - F.col("model_value"), F.col("random_baseline")))
         .alias("over_random"),
@@ -371,7 +391,7 @@ def write_submission(preds: DataFrame, path: str, single_file: bool = False) ->
     out = preds.select(F.col("id").alias("ID"), F.col("pred").alias("Pred"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
@@ -381,7 +401,7 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
 def submission_file(spark: SparkSession, root: str) -> DataFrame:
     """Score the template, write the submission file and read it back."""
     run = _run(spark, root)
-    path = run.store.path("submission")
+    path = run.store.path(f"submission-{uuid.uuid4().hex}")
     write_submission(run.score_matchups(), path)
     return read_submission(spark, path)
 
@@ -394,7 +414,7 @@ def generate_predictions(spark: SparkSession, root: str) -> DataFrame:
     scored = run.store.write(run.score_matchups(), "scored_pairs")
     enriched = pr.enrich_predictions(scored, data.src.league_teams, data.current_seeds())
     stored = run.store.write(enriched, "predictions")
-    write_submission(scored, run.store.path("submission"))
+    write_submission(scored, run.store.path(f"submission-{uuid.uuid4().hex}"))
     pairs = scored.join(data.src.league_teams.select(F.col("team_id").alias("team_a"), "league_id"), "team_a", "left")
     first = pr.first_round_preview(stored, pairs, data.src.league_seasons, data.current_season)
     run.store.write(first, "bracket_first_round")

@@ -1,18 +1,26 @@
 """Stored tables as Parquet folders under one namespace folder.
 
-A table is a folder ``<root>/<namespace>/<name>``; it exists once a write has committed
-(Spark's ``_SUCCESS`` marker). Overwrites replace rows and schema; partitioned tables can be
-replaced partition by partition (dynamic overwrite), which is how incremental refreshes update a
-table in place. Append-only tables (histories, change logs) are written with ``append``.
+A table is a folder ``<root>/<namespace>/<name>``. Every write goes to a new version folder in it,
+and a small pointer file, published in one step at the end, names the versions that make the table. A
+reader follows the newest pointer once and keeps its files: no write changes or removes stored files,
+so jobs may build the same table at the same time, and a write that stops half-way changes nothing.
+``replace`` swaps single values of a key column (a season, a league) and leaves the others where they
+are. Append-only tables (histories, logs) get a folder per append and need no pointer.
+
+Superseded versions stay until the cluster's retention removes them.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from courtside.session import namespace_for, warehouse_root
 
@@ -30,13 +38,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a model signature, a marker) through the cluster file system."""
-    fs, hpath = _jvm_path(spark, path)
-    stream = fs.create(hpath, True)
+    """Write a new small text file; it appears under its name only when it is complete."""
+    fs, target = _jvm_path(spark, path)
+    _, draft = _jvm_path(spark, f"{path}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"could not publish {path}")
+
+
+def publish(spark: SparkSession, folder: str, payload: dict) -> None:
+    """Add a record to ``folder``; the newest is the current one, and no record is ever changed."""
+    write_text_file(spark, f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}.json", json.dumps(payload, sort_keys=True))
+
+
+def published(spark: SparkSession, folder: str) -> dict | None:
+    """The newest record of ``folder``, or None."""
+    fs, hpath = _jvm_path(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    newest = max((name for name in names if name.endswith(".json")), default=None)
+    return None if newest is None else json.loads(read_text_file(spark, f"{folder}/{newest}"))
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -71,43 +97,68 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _pointer(self, name: str) -> str:
+        return f"{self.path(name)}/_pointers"
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.current(name) is not None or path_exists(self.spark, f"{self.path(name)}/appended")
+
+    def current(self, name: str) -> dict | None:
+        """The pointer: ``schema``, ``key``, ``versions`` (folder and key values, oldest first) and ``note``."""
+        return published(self.spark, self._pointer(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def write(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: Sequence[str] | None = None,
-        mode: str = "overwrite",
-        dynamic: bool = False,
-    ) -> DataFrame:
-        """Write ``df`` as table ``name`` and return a reader over the stored rows."""
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-        try:
-            return self.read(name).select(*df.columns)
-        except AnalysisException:
-            # Nothing was written yet (an empty first write of a partitioned table).
-            return self.spark.createDataFrame([], df.schema)
-
-    def materialize(self, name: str, build: Callable[[], DataFrame], force: bool = False,
-                    partition_by: Sequence[str] | None = None) -> DataFrame:
+        if pointer := self.current(name):
+            return self.read_version(name, pointer)
+        return self.spark.read.parquet(f"{self.path(name)}/appended").drop("append_id")
+
+    def read_version(self, name: str, pointer: dict) -> DataFrame:
+        """The table as it was when ``pointer`` was current."""
+        schema, replaced, parts = StructType.fromJson(pointer["schema"]), set(), []
+        for version in reversed(pointer["versions"]):
+            rows = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{version['folder']}")
+            if replaced:
+                rows = rows.where(~F.col(pointer["key"]).isin(sorted(replaced)))
+            replaced |= set(version["values"] or ())
+            parts.append(rows)
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+    def _publish(self, name: str, df: DataFrame, key: str | None, values: list | None, before: list[dict],
+                 note: dict | None) -> DataFrame:
+        folder = f"version-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(key) if key else df.write
+        writer.parquet(f"{self.path(name)}/{folder}")
+        kept = [v for v in before if v["values"] is None or not set(v["values"]) <= set(values or ())]
+        schema = StructType([StructField(f.name, f.dataType) for f in df.schema.fields])
+        pointer = {"schema": schema.jsonValue(), "key": key, "note": note,
+                   "versions": [*kept, {"folder": folder, "values": values}]}
+        publish(self.spark, self._pointer(name), pointer)
+        return self.read_version(name, pointer)
+
+    def write(self, df: DataFrame, name: str, key: str | None = None, note: dict | None = None) -> DataFrame:
+        """Make ``df`` the table ``name``, in folders by ``key`` if given; returns a reader of the stored rows."""
+        return self._publish(name, df, key, None, [], note)
+
+    def replace(self, df: DataFrame, name: str, key: str, values: Sequence, note: dict | None = None) -> DataFrame:
+        """Put ``df`` in place of all stored rows whose ``key`` is one of ``values``."""
+        before = self.current(name) or {"versions": []}
+        return self._publish(name, df, key, sorted(values), before["versions"], note)
+
+    def append(self, df: DataFrame, name: str, key: str | None = None) -> None:
+        """Add rows to an append-only table, in folders by ``key`` if given."""
+        writer = df.write.partitionBy(key) if key else df.write
+        writer.parquet(f"{self.path(name)}/appended/append_id={uuid.uuid4().hex}")
+
+    def materialize(self, name: str, build: Callable[[], DataFrame], force: bool = False, key: str | None = None) -> DataFrame:
         """Reuse the stored table ``name`` unless forced; otherwise build, store and reuse it."""
         if not force and self.exists(name):
             return self.read(name)
-        built = build()
-        return self.write(built, name, partition_by=partition_by)
+        return self.write(build(), name, key)
 
-    def write_json(self, name: str, payload) -> None:
-        write_text_file(self.spark, self.path(name), json.dumps(payload, sort_keys=True))
+    def write_record(self, name: str, payload: dict) -> None:
+        """Make ``payload`` the current record ``name``."""
+        publish(self.spark, self.path(name), payload)
 
-    def read_json(self, name: str):
-        return json.loads(read_text_file(self.spark, self.path(name)))
+    def read_record(self, name: str) -> dict | None:
+        """The current record ``name``, or None."""
+        return published(self.spark, self.path(name))

@@ -6,6 +6,7 @@ scans what it uses, and Parquet column pruning and filter pushdown reach every s
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,28 +35,25 @@ SEASON_TABLES = (
 )
 
 
-def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
-    return f"{root.rstrip('/')}/{name}{suffix}"
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
-    return spark.read.parquet(table_path(root, name, suffix))
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
 
 
 class Sources:
     """Lazy handles on the delivered tables of one source folder.
 
-    Delivered folders hold ``<name>.parquet``; a namespace of ingested tables holds ``<name>``
-    folders, read with ``suffix=""``.
+    Delivered folders hold ``<name>.parquet``; tables that were ingested into a store are read with
+    its ``read``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, root: str, read: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.suffix = suffix
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.suffix)
+        self.table = read or (lambda name: read_table(spark, self.root, name))
 
     @cached_property
     def league_teams(self) -> DataFrame:

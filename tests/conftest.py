@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 import tempfile
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from courtside.session import build_session
@@ -57,6 +60,20 @@ def odd() -> str:
     return data_dir("odd")
 
 
+def copied_source(root: str, folder) -> str:
+    """A copy of a data set's tables that a test may change."""
+    target = str(folder / "source")
+    os.makedirs(target)
+    for name in LEAGUE_TABLES:
+        shutil.copyfile(f"{root}/{name}.parquet", f"{target}/{name}.parquet")
+    return target
+
+
+def write_table(rows: pd.DataFrame, path: str) -> None:
+    """Replace a Parquet file's rows, keeping its schema."""
+    pq.write_table(pa.Table.from_pandas(rows, schema=pq.read_schema(path), preserve_index=False), path)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every delivered table of ``root`` as a view."""
     con = duckdb.connect()

@@ -77,6 +77,29 @@ def test_l2_logistic_matches_numpy(run, grid):
         assert abs(got - expected) < 1e-4, (run_id, got, expected)
 
 
+def test_l1_logistic_penalises_the_intercept(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((300, 4))
+    y = (rng.random(300) < 1 / (1 + np.exp(-(1.0 + x @ [1.5, -1.0, 0.1, 0.0])))).astype(int)
+    trial = md.Trial("logistic", 5, {"penalty": "l1", "C": 0.1, "max_iter": 2000})
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=list("abcd")).assign(**{md.LABEL: y}))
+    stats = [(c, 0.0, 1.0) for c in "abcd"]
+    fitted = md.fit_logistic(trial, rows, list("abcd"), len(y), stats).stages[-1].coefficients.toArray()
+    inputs, weights = np.hstack([x, np.ones((300, 1))]), np.zeros(5)
+    for _ in range(20_000):  # proximal gradient steps on |w| + C * sum(log loss), the intercept included
+        weights -= 0.01 * 0.1 * inputs.T @ (1 / (1 + np.exp(-inputs @ weights)) - y)
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - 0.01)
+    assert np.allclose(fitted, weights, atol=1e-4) and weights[-1] > 0
+
+
+def test_stored_trials_are_reused_until_the_rows_change(spark, medium, grid):
+    run, trial = tr.ModelRun(spark, medium), md.logistic_trials()[0]
+    first = run.fit_trial(trial)
+    assert first["model_path"] == run.fit_trial(trial)["model_path"]
+    run.fingerprint = "other rows"
+    assert first["model_path"] != run.fit_trial(trial)["model_path"]
+
+
 def test_standardize_stats(run):
     stats = to_pandas(run.standardize_stats)
     train = to_pandas(run.split("train"))
