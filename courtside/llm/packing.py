@@ -10,8 +10,8 @@ Term frequencies over all documents come out of the same pass that tokenises the
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,90 +26,36 @@ from courtside.llm.staging import staged
 from courtside.sources.tables import read_table
 
 END = 0
-_CUT = re.compile(r" (?=\S)")
+#: How byte-level tokenizers divide a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
 
 
-class Encoder(dict):
-    """Token ids of texts, from a byte-level tokenizer that looks at each space-led word alone.
+@lru_cache(maxsize=1)
+def encoding(tokenizer_json: str):
+    """The tokenizer file's byte pair encoding, kept for all tasks of a Python worker.
 
-    Texts are cut where a space precedes a word, and each distinct word is tokenised once: it maps
-    to a row of ``first`` and ``sizes`` that finds its ids in ``pool``. Row 0 marks parts that begin
-    with more white space; they go with the part before them.
+    ``tiktoken`` gives the same ids as the library the file is from, several times as fast. It ranks
+    merges by the ids of what they make, so a file that orders them otherwise is refused.
     """
+    import tiktoken
 
-    LIMIT = 400_000
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.terms = self.tokenizer.get_vocab_size()
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.first, self.sizes, self.pool = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def __missing__(self, part: str | tuple[str]) -> int:
-        opening = isinstance(part, tuple)  # the beginning of a text, without a space before it
-        if not opening and (not part or part[0].isspace()):
-            return 0
-        self.new.append(part[0] if opening else " " + part)
-        return self.setdefault(part, len(self.first) + len(self.new) - 1)
-
-    def rows(self, text: str) -> np.ndarray:
-        opening, *parts = text.split(" ")
-        rows = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
-        if not rows.all():
-            merged = [opening]
-            for part in parts:
-                if not part or part[0].isspace():
-                    merged[-1] += " " + part
-                else:
-                    merged.append(part)
-            opening, parts = merged[0], merged[1:]
-            rows = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
-        return np.append(self[(opening,)], rows) if opening else rows
-
-    def fill(self) -> None:
-        if self.new:
-            ids = [e.ids for e in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.first = np.append(self.first, len(self.pool) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.pool = np.append(self.pool, np.array([i for part in ids for i in part], np.uint32))
-            self.new = []
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), 500):
-            if len(self) > self.LIMIT:
-                self.reset()
-            found = [[self.rows(piece) for piece in _pieces(text)] for text in texts[at:at + 500]]
-            self.fill()
-            for pieces in found:
-                rows = np.concatenate(pieces or [np.zeros(0, np.int64)])
-                sizes = self.sizes[rows]
-                ends = np.cumsum(sizes)
-                yield self.pool[np.repeat(self.first[rows] - ends + sizes, sizes) + np.arange(sizes.sum())]
-
-
-def _pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
-    """A long text in pieces that begin with a space and a word."""
-    at = 0
-    while at < len(text):
-        cut = _CUT.search(text, at + size)
-        end = cut.start() if cut else len(text)
-        yield text[at:end]
-        at = end
+    model, special = json.loads(tokenizer_json), {}
+    for token in model["added_tokens"]:
+        special[token["content"]] = token["id"]
+    vocabulary = model["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's merges are not in the order of their ids")
+    # a vocabulary spells printable bytes as themselves, and the others from code point 256 on
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(tokenizer_json)
+def token_ids(tokenizer_json: str, text: str) -> np.ndarray:
+    return encoding(tokenizer_json).encode_to_numpy(text, allowed_special="all")
 
 
 _TOKENS = "doc_tokens long, windows array<struct<sequence_id: long, ids: binary>>, rest binary, terms array<int>, counts array<long>"
@@ -118,13 +64,13 @@ _TOKENS = "doc_tokens long, windows array<struct<sequence_id: long, ids: binary>
 def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
     """One row per document, and last a row with the documents that each term occurs in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = encoder(tokenizer_json.value), TaskContext.get().partitionId() << 32
-        frequency = np.zeros(encode.terms, np.int64)
+        number = TaskContext.get().partitionId() << 32
+        frequency = np.zeros(encoding(tokenizer_json.value).n_vocab, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
-                for ids in encode.encode([text or "" for text in part.column("text").to_pylist()]):
-                    ids = np.append(ids, np.uint32(END))
+                for text in part.column("text"):
+                    ids = np.append(token_ids(tokenizer_json.value, text.as_py() or ""), np.uint32(END))
                     frequency[np.unique(ids)] += 1
                     whole = len(ids) // window
                     rows.append((len(ids), [{"sequence_id": 2 * (number + i), "ids": ids[i * window:(i + 1) * window].tobytes()}

@@ -95,13 +95,14 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_cached_words_give_the_tokenizers_ids():
+def test_ids_are_those_of_the_tokenizer_file():
     rng = random.Random(4)
     parts = ["a", " ", "\n", "b", "'s", "9", "é", "  ", "<|endoftext|>", "\t", "!", "😀", " ", "\x1c", "word"]
     texts = ["", " ", "x \ny", "a "] + ["".join(rng.choices(parts, k=50)) for _ in range(500)]
     expected = [e.ids for e in tokenizer().encode_batch(texts, add_special_tokens=False)]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        assert [ids.tolist() for ids in packing.Encoder(file.read()).encode(texts)] == expected
+        content = file.read()
+    assert [packing.token_ids(content, text).tolist() for text in texts] == expected
 
 
 def test_sequences_hold_every_document_once_and_are_full(spark):
