@@ -95,6 +95,16 @@ def scoring_features(template: DataFrame, teams: DataFrame, features: DataFrame)
     return attach_pair_features(pairs, features, keep, fill=True)
 
 
+def possible_pairs(teams: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """Matchup ids of every pair of teams of one league that were both active in a season."""
+    season = F.explode(F.array(*map(F.lit, seasons))).alias("season")
+    active = teams.select("league_id", "team_id", "first_season", "last_season", season).where(
+        "season between first_season and last_season").select("league_id", "season", "team_id")
+    other = active.withColumnRenamed("team_id", "team_b")
+    pairs = active.withColumnRenamed("team_id", "team_a").join(other, ["league_id", "season"]).where("team_a < team_b")
+    return pairs.select(matchup_id(F.col("season"), F.col("team_a"), F.col("team_b")).alias("matchup_id"))
+
+
 def season_split(df: DataFrame) -> DataFrame:
     """Label rows by season: train, validate or holdout; other seasons are dropped."""
     split = (

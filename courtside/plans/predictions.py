@@ -126,3 +126,9 @@ def advance_bracket(spark: SparkSession, root: str) -> DataFrame:
 def bracket_summary(spark: SparkSession, root: str) -> DataFrame:
     field, _, games, final_field = _bracket(LeagueData(spark, root))
     return br.bracket_summary(games, final_field, field)
+
+
+def advancement_odds(spark: SparkSession, root: str) -> DataFrame:
+    """For every seeded team of the current season, the probability of getting past each round."""
+    data = LeagueData(spark, root)
+    return br.advancement_odds(data.current_seeds(), _stored_predictions(data))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from courtside.functions.columns import clip
 from courtside.operators import evaluation as ev
 from courtside.operators import models as md
 from courtside.operators import predictions as pr
-from courtside.operators.matchups import INPUT_COLUMNS, canonical_matchups, season_split
+from courtside.operators.matchups import INPUT_COLUMNS, canonical_matchups, possible_pairs, scoring_features, season_split
 from courtside.plans.context import LeagueData
 
 TRIAL_COLUMNS = ("run_id", "model_type", "params", "train_log_loss", "val_log_loss", "val_accuracy",
@@ -406,6 +406,50 @@ def submission_file(spark: SparkSession, root: str) -> DataFrame:
     return read_submission(spark, path)
 
 
+def past_season_submission(spark: SparkSession, root: str, seasons: tuple[int, ...] = (2022, 2023, 2024, 2025)) -> DataFrame:
+    """Score every possible pair of past seasons with the stored model and write the submission file."""
+    run = _run(spark, root)
+    teams = run.data.src.league_teams
+    pairs = scoring_features(possible_pairs(teams, seasons), teams, run.data.team_features())
+    scored = run.score(pairs, ["matchup_id", "season", "team_a", "team_b"]).withColumnRenamed("matchup_id", "id")
+    stored = run.store.write(scored, "past_season_scores")
+    write_submission(stored, run.store.path(f"past-season-submission-{uuid.uuid4().hex}"))
+    return stored
+
+
+def season_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the chosen trial on the seasons before each one, score that season, compare with the seed baseline.
+
+    A refit and its standardisation see earlier seasons only. The seasons are few, so their fits run
+    side by side; the scores of all games are one stored table."""
+    run = _run(spark, root)
+    trial = next(t for t in md.all_trials() if t.run_id == run.chosen("overall")[2])
+    games = run.data.training_features().cache()
+    sizes = sorted((r["season"], r["count"]) for r in games.groupBy("season").count().collect())
+
+    def score_season(season: int) -> DataFrame:
+        n = sum(count for earlier, count in sizes if earlier < season)
+        rows = games.where(F.col("season") < season).repartition(-(-n // ROWS_PER_PARTITION), "game_id").sortWithinPartitions("game_id").cache()
+        stats = None
+        if trial.model_type == "logistic":
+            stats = [(r["feature"], float(r["mean"]), float(r["scale"]))
+                     for r in md.standardize_stats(rows, INPUT_COLUMNS).orderBy("position").collect()]
+        model = md.fit_trial(trial, rows, INPUT_COLUMNS, n, stats)
+        rows.unpersist()
+        return md.probability(model, games.where(F.col("season") == season), ["game_id", "season", md.LABEL], "p")
+
+    scored = md.run_trials([season for season, _ in sizes[1:]], score_season, run.parallelism)
+    if not scored:
+        scored = [games.select("game_id", "season", md.LABEL, F.lit(0.5).alias("p")).limit(0)]
+    stored = run.store.write(reduce(DataFrame.unionByName, scored).withColumn("p", clip(F.col("p"), SCORE_EPS)), "backtest_predictions")
+    seed = ev.seed_baseline_probabilities(canonical_matchups(run.data.src.bracket_results), run.data.parsed_seeds)
+    both = stored.join(seed.select("game_id", F.col("p").alias("seed_p")), "game_id", "left")
+    names = ("log_loss", "accuracy", "brier")
+    model_scores = [c.alias(n) for c, n in zip(ev.metric_columns("p", md.LABEL, SCORE_EPS), names)]
+    return both.groupBy("season").agg(F.count(F.lit(1)).alias("games"), *model_scores,
+                                      ev.metric_columns("seed_p", md.LABEL, SCORE_EPS)[0].alias("seed_log_loss"))
+
+
 def generate_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Score every pair with the stored model, add names and seeds, and write the predictions
     table, the submission file and the first-round table."""

@@ -1,8 +1,8 @@
 """Result files delivered inside zip archives, read on executors.
 
 ``scan_archives`` lists the archives under a folder with Spark's ``binaryFile`` source, so the
-archives are split across tasks like any other input files, and opens each one inside a
-``mapInPandas`` task. Nothing is extracted to disk and no archive passes through the driver.
+archives are split across tasks like any other input files; ``archive_lines`` takes a table that
+holds archives. Each one is opened inside a ``mapInPandas`` task. Nothing is extracted to disk and no archive passes through the driver.
 Each CSV member is streamed line by line; a line is returned exactly as stored, without its
 ``\\n`` terminator (a byte-order mark or a carriage return stays part of the line, as in a landed
 file), so the rows can go straight to the drop-line parser.
@@ -18,10 +18,11 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ARCHIVE_LINE_SCHEMA = "archive string, member string, line_no int, line string"
 
@@ -49,13 +50,13 @@ def _member_lines(archive: str, data: bytes, suffix: str) -> Iterator[pd.DataFra
                         if raw.endswith(b"\n"):
                             raw = raw[:-1]
                         numbers.append(number)
-                        lines.append(raw.decode("utf-8", errors="replace"))
+                        lines.append(raw.decode("utf-8"))
                         if len(lines) == LINES_PER_BATCH:
                             members = [info.filename] * len(lines)
                             yield pd.DataFrame({"archive": archive, "member": members, "line_no": numbers,
                                                 "line": lines})
                             numbers, lines = [], []
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError) as exc:
+            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, UnicodeDecodeError) as exc:
                 raise ArchiveError(f"corrupt member {info.filename} of archive {archive}: {exc}") from exc
             if lines:
                 members = [info.filename] * len(lines)
@@ -65,11 +66,38 @@ def _member_lines(archive: str, data: bytes, suffix: str) -> Iterator[pd.DataFra
 def _scan_batches(suffix: str):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for archive, data in zip(batch["path"], batch["content"]):
+            for archive, data in zip(batch["archive"], batch["content"]):
+                if data is None:
+                    raise ArchiveError(f"missing archive {archive}")
                 yield from _member_lines(archive, data, suffix)
     return scan
 
 
+def archive_lines(archives: DataFrame, member_suffix: str = ".csv") -> DataFrame:
+    """Lines of the CSV members of every row's archive; ``archives`` has the columns archive and content."""
+    return archives.select("archive", "content").mapInPandas(_scan_batches(member_suffix.lower()), ARCHIVE_LINE_SCHEMA)
+
+
+def csv_rows(lines: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Archive lines as typed rows; ``columns`` gives each header name's column and type.
+
+    The first line of a member is its header, and fields are found by its names. Byte-order marks,
+    carriage returns and spaces around names and fields do not count. Blank lines are left out; an
+    empty, missing or non-integer field of an integer column is null.
+    """
+    fields = F.transform(F.split(F.regexp_replace("line", "^\ufeff|\r$", ""), ","), lambda field: F.trim(field))
+    parts = lines.select("archive", "member", "line_no", fields.alias("fields"))
+    headers = parts.where("line_no = 1").select("archive", "member", F.col("fields").alias("names"))
+    rows = parts.where((F.col("line_no") > 1) & (F.array_join("fields", ",") != "")).join(headers, ["archive", "member"])
+
+    def value(name: str, dtype: str) -> Column:
+        at = F.array_position("names", name)
+        field = F.when(at > 0, F.nullif(F.get("fields", (at - 1).cast("int")), F.lit("")))
+        return field if dtype == "string" else F.when(field.rlike("^[+-]?[0-9]+$"), field.try_cast(dtype))
+
+    return rows.select("archive", "member", "line_no", *[value(n, dtype).alias(c) for n, (c, dtype) in columns.items()])
+
+
 def scan_archives(spark: SparkSession, path: str, glob: str = "*.zip", member_suffix: str = ".csv") -> DataFrame:
     """Lines of the CSV members of every archive under ``path`` matching ``glob``.
 
@@ -84,5 +112,5 @@ def scan_archives(spark: SparkSession, path: str, glob: str = "*.zip", member_su
     )
     if listing.select("path").isEmpty():
         raise ArchiveError(f"no archive matching {glob} under {path}")
-    return listing.select("path", "content").mapInPandas(_scan_batches(member_suffix.lower()), ARCHIVE_LINE_SCHEMA)
+    return archive_lines(listing.withColumnRenamed("path", "archive"), member_suffix)
 

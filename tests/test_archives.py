@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import tempfile
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
+from courtside.plans import ingest as ig
 from courtside.sources.archives import ArchiveError, scan_archives
+from courtside.sources.store import TableStore
 
 
 def _write_zip(path: str, members: dict[str, bytes]) -> None:
@@ -100,3 +105,29 @@ def test_corrupt_member_fails(spark):
         handle.write(bytes(data))
     with pytest.raises(Exception, match="corrupt member"):
         scan_archives(spark, folder).collect()
+
+
+def _loaded(root: str) -> dict:
+    """Every archived result line by plain Python: header names to values, whatever their order."""
+    rows = {}
+    for row in pq.read_table(f"{root}/result_archives.parquet").to_pylist():
+        with zipfile.ZipFile(io.BytesIO(row["content"])) as bundle:
+            for member in (name for name in bundle.namelist() if name.endswith(".csv")):
+                lines = [line.strip("\ufeff\r ") for line in bundle.read(member).decode("utf-8").split("\n")]
+                names = [name.strip() for name in lines[0].split(",")]
+                for number, line in enumerate(lines[1:], 2):
+                    if line:
+                        fields = dict(zip(names, [field.strip() or None for field in line.split(",")]))
+                        rows[row["archive"], member, number] = tuple(
+                            fields.get(name) if kind == "string" else int(fields[name]) if re.fullmatch(r"-?\d+", fields.get(name) or "") else None
+                            for name, (_, kind) in ig.RESULT_FIELDS.items())
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_archived_results_are_loaded_by_header_name(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    loaded = ig.load_archived_results(spark, root)
+    expected = _loaded(root)
+    assert {tuple(row)[:3]: tuple(row)[3:] for row in loaded.collect()} == expected and expected
+    assert TableStore.for_source(spark, root).read("archived_results").count() == len(expected)

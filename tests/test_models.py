@@ -153,6 +153,23 @@ def test_scoring_and_submission(spark, medium, grid):
     pd.testing.assert_frame_equal(sub, expected)
 
 
+def test_past_season_submission_scores_every_possible_pair(spark, medium, grid):
+    scored = to_pandas(tr.past_season_submission(spark, medium))
+    teams = to_pandas(spark.read.parquet(f"{medium}/league_teams.parquet"))
+    for season, rows in scored.groupby("season"):
+        active = teams[(teams["first_season"] <= season) & (season <= teams["last_season"])].groupby("league_id").size()
+        assert len(rows) == (active * (active - 1) // 2).sum()
+    assert scored["id"].is_unique and (scored["team_a"] < scored["team_b"]).all() and set(scored["season"]) == {2022, 2023, 2024, 2025}
+    assert scored["pred"].between(0.001, 0.999).all()
+
+
+def test_backtest_never_looks_ahead(spark, medium, grid):
+    found = to_pandas(tr.season_backtest(spark, medium)).set_index("season").sort_index()
+    sizes = to_pandas(tr.ModelRun(spark, medium).data.training_features().groupBy("season").count()).set_index("season")["count"].sort_index()
+    assert found["games"].to_dict() == sizes.iloc[1:].to_dict()
+    assert (found["log_loss"] > 0).all() and found["accuracy"].between(0, 1).all()
+
+
 def test_holdout_and_evaluation(spark, medium, grid):
     holdout = to_pandas(tr.holdout_predictions(spark, medium))
     assert holdout["predicted_prob"].between(0.001, 0.999).all()
