@@ -66,12 +66,15 @@ def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         frequency = np.zeros(encoding(tokenizer_json.value).n_vocab, np.int64)
+        here = np.zeros(len(frequency), bool)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for text in part.column("text"):
                     ids = np.append(token_ids(tokenizer_json.value, text.as_py() or ""), np.uint32(END))
-                    frequency[np.unique(ids)] += 1
+                    here[ids] = True
+                    frequency += here
+                    here[ids] = False
                     whole = len(ids) // window
                     rows.append((len(ids), [{"sequence_id": 2 * (number + i), "ids": ids[i * window:(i + 1) * window].tobytes()}
                                             for i in range(whole)], ids[whole * window:].tobytes(), None, None))
