@@ -94,8 +94,12 @@ def box_score_features(box_scores: DataFrame, valid_games: DataFrame) -> DataFra
 
 
 def ordinal_consensus(rank_snapshots: DataFrame) -> DataFrame:
-    """Mean rank, best rank and number of ranking rows per team-season, repeats counted once."""
-    distinct_rows = rank_snapshots.dropDuplicates(["season", "ranking_day", "system_name", "team_id"])
+    """Mean rank, best rank and number of ranking rows per team-season, repeats counted once.
+
+    Partitioned by season and team, the rows move once for both steps.
+    """
+    rows = rank_snapshots.select(*TEAM_SEASON, "ranking_day", "system_name", "ordinal_rank").repartition("season", "team_id")
+    distinct_rows = rows.dropDuplicates(["season", "ranking_day", "system_name", "team_id"])
     return distinct_rows.groupBy(*TEAM_SEASON).agg(
         F.avg("ordinal_rank").alias("avg_ordinal_rank"),
         F.min("ordinal_rank").alias("best_ordinal_rank"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import normalize_venue, opposite_venue
+from courtside.functions.columns import VENUES, normalize_venue, opposite_venue
 
 #: Columns of a settled game row, in output order.
 GAME_COLUMNS = (
@@ -21,16 +21,17 @@ GAME_COLUMNS = (
 
 
 def latest_versions(games: DataFrame, version_col: str = "loaded_at") -> DataFrame:
-    """One row per ``game_id``: the version with the greatest ``version_col``.
+    """One row per ``game_id``: the version with the greatest ``version_col``, its venue normalised.
 
-    Rows equal in (game_id, version) are copies, so the choice never depends on row order.
+    Rows equal in (game_id, version) are copies, so the choice never depends on row order, nor on
+    the columns being chosen one by one. Every column has a fixed width, the venue as its number, so
+    Spark aggregates by hash and sorts nothing.
     """
+    venues = F.array(*map(F.lit, VENUES))
+    coded = games.withColumn("w_loc", F.array_position(venues, normalize_venue(F.col("w_loc"))))
     cols = [c for c in games.columns if c != "game_id"]
-    return (
-        games.groupBy("game_id")
-        .agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("_v"))
-        .select("game_id", "_v.*")
-    )
+    latest = coded.groupBy("game_id").agg(*[F.max_by(c, version_col).alias(c) for c in cols])
+    return latest.withColumn("w_loc", F.get(venues, (F.col("w_loc") - 1).cast("int")))
 
 
 def _team_leagues(teams: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def _team_leagues(teams: DataFrame) -> DataFrame:
 
 def flag_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Latest version of every game with a normalised venue and a ``reason`` (null when valid)."""
-    latest = latest_versions(games.select(*GAME_COLUMNS)).withColumn("w_loc", normalize_venue(F.col("w_loc")))
+    latest = latest_versions(games.select(*GAME_COLUMNS))
     leagues = _team_leagues(teams)
     w_league = leagues.select(F.col("team_id").alias("w_team_id"), F.col("league_id").alias("_w_league"))
     l_league = leagues.select(F.col("team_id").alias("l_team_id"), F.col("league_id").alias("_l_league"))

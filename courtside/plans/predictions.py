@@ -86,7 +86,7 @@ def first_round_preview(spark: SparkSession, root: str) -> DataFrame:
     data = LeagueData(spark, root)
     preds = _stored_predictions(data)
     enriched = pr.enrich_predictions(preds, data.src.league_teams, data.current_seeds())
-    first = pr.first_round_preview(enriched, preds, data.src.league_seasons, data.current_season)
+    first = pr.first_round_preview(enriched, data.src.league_teams, data.src.league_seasons, data.current_season)
     return data.store.write(first, "first_round_baseline")
 
 

@@ -459,7 +459,6 @@ def generate_predictions(spark: SparkSession, root: str) -> DataFrame:
     enriched = pr.enrich_predictions(scored, data.src.league_teams, data.current_seeds())
     stored = run.store.write(enriched, "predictions")
     write_submission(scored, run.store.path(f"submission-{uuid.uuid4().hex}"))
-    pairs = scored.join(data.src.league_teams.select(F.col("team_id").alias("team_a"), "league_id"), "team_a", "left")
-    first = pr.first_round_preview(stored, pairs, data.src.league_seasons, data.current_season)
+    first = pr.first_round_preview(stored, data.src.league_teams, data.src.league_seasons, data.current_season)
     run.store.write(first, "bracket_first_round")
     return stored
