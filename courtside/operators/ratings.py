@@ -48,6 +48,7 @@ class _Standings:
         self.slots: dict[int, int] = {}
         self.team, self.league, self.rating = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.season: dict[int, int] = {}
+        self.closed: list[tuple[np.ndarray, ...]] = []
 
     def places(self, teams: np.ndarray, leagues: np.ndarray) -> np.ndarray:
         """The array position of each team, with room for new ones."""
@@ -59,13 +60,19 @@ class _Standings:
         self.rating = np.append(self.rating, np.full(len(new), np.nan))
         return np.array([self.slots[team] for team in ids.tolist()], np.int64)[inverse]
 
-    def close_season(self, league: int) -> pd.DataFrame:
+    def close_season(self, league: int) -> None:
         """Record a league's ratings for its last season, and draw them towards their mean."""
         known = np.flatnonzero((self.league == league) & ~np.isnan(self.rating))
         ended = self.rating[known]
         self.rating[known] = ended.mean() + self.carry * (ended - ended.mean())
-        return pd.DataFrame({"league_id": league, "season": np.int32(self.season[league]),
-                             "team_id": self.team[known], "elo_rating": ended})
+        self.closed.append((np.full(len(known), league), np.full(len(known), self.season[league], np.int32), self.team[known], ended))
+
+    def take_closed(self) -> Iterator[pd.DataFrame]:
+        """What was recorded since the last call, as one frame."""
+        if self.closed:
+            columns = map(np.concatenate, zip(*self.closed))
+            self.closed = []
+            yield pd.DataFrame(dict(zip(("league_id", "season", "team_id", "elo_rating"), columns)))
 
     def play(self, winners: np.ndarray, losers: np.ndarray, edge: np.ndarray) -> None:
         """One update of games without a team in common; ``edge`` is the winner's venue bonus."""
@@ -90,12 +97,14 @@ def _elo_fold(k: float, home_adv: float, init: float, carry: float):
                 season = int(seasons[day[0]])
                 for league in np.unique(leagues[day]).tolist():
                     if table.season.get(league, season) != season:
-                        yield table.close_season(league)
+                        table.close_season(league)
                     table.season[league] = season
                 for wave in waves(winners[day], losers[day]):
                     table.play(winners[day[wave]], losers[day[wave]], edge[day[wave]])
+            yield from table.take_closed()
         for league in table.season:
-            yield table.close_season(league)
+            table.close_season(league)
+        yield from table.take_closed()
 
     return fold
 

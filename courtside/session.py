@@ -50,14 +50,23 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared checkpoint folder named by the cluster; derived from the warehouse if unset."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """Shared checkpoint folder named by the cluster; derived from the warehouse if unset.
+
+    Spark keeps each session's checkpoints in a folder of their own below the one it was given; the
+    given one is returned, so that streams find their progress again. Without a setting, a cluster
+    whose warehouse is a local folder is refused, as executors could not read each other's files.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not configured:
         configured = warehouse_root(spark) + "/_checkpoints"
+        if not context.master.startswith("local") and ("://" not in configured or configured.startswith("file:")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         spark.conf.set(CHECKPOINT_CONF, configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
