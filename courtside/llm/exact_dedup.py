@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.llm.staging import rows_with_ids, staged
+from courtside.llm.staging import rows_kept, staged
 from courtside.llm.text import utf8_column
 from courtside.sources.tables import read_table
 
@@ -129,8 +130,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def deduplicate_exactly(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; an id that repeats stays once."""
-    return rows_with_ids(docs, exact_duplicates(docs, id_col, text_col).filter("kept").select(id_col), id_col)
+    """The rows of ``docs`` that stay, with all their columns; a repeated row (same id, same text) stays once."""
+    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(id_col, F.col("text_sha256").alias("content"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return rows_kept(docs, kept, id_col, F.sha2(F.translate(text, ascii_uppercase, ascii_lowercase).cast("binary"), 256))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

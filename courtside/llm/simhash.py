@@ -18,12 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.llm.components import connected_components
-from courtside.llm.staging import rows_with_ids, staged
+from courtside.llm.staging import rows_kept, staged
 from courtside.llm.text import byte_pieces, utf8_column
 from courtside.sources.tables import read_table
 
@@ -54,8 +54,8 @@ def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [simhash(text, shingle_words) for text in utf8_column(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.array(prints, np.uint64).view(np.int64))],
-                                             names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), pa.array(np.array(prints, np.uint64).view(np.int64))],
+                                             names=["id", "content", "fingerprint"])
     return run
 
 
@@ -175,6 +175,30 @@ def _bucketed(nodes: DataFrame, max_bits: int, max_bucket: int) -> DataFrame:
         rows = rows.join(large, "bucket", "left_semi").select("id", "fingerprint", "mask")
 
 
+def _content(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_bits: int = 3,
+             max_bucket: int = 200_000) -> DataFrame:
+    """``id``, ``content`` and ``fingerprint`` of each row, and ``first``: the row its group is named after.
+
+    A row is known by its id and content, as different texts may share an id.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), _content(text_col).alias("content"), F.col(text_col).cast("string").alias("text"))
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("content", T.LongType()),
+                           T.StructField("fingerprint", T.LongType())])
+    prints = staged(rows.mapInArrow(_fingerprints(shingle_words), schema), "simhash")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content"))
+    nodes = staged(prints.groupBy("fingerprint").agg(first.alias("id")), "simhash-nodes")
+    pair = T.StructType([T.StructField(name, nodes.schema["id"].dataType) for name in ("node", "lead")])
+    links = (_bucketed(nodes.filter("not id.unnamed"), max_bits, max_bucket).repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_bucket_links(max_bits, max_bucket), pair))
+    groups = nodes.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("lead", "id").alias("first"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                     max_bits: int = 3, max_bucket: int = 200_000) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document.
@@ -184,23 +208,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null text counts as empty; texts without words share fingerprint zero. A row with a null id
     belongs to the group of its fingerprint but names and joins none. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("fingerprint", T.LongType())])
-    prints = staged(rows.mapInArrow(_fingerprints(shingle_words), schema), "simhash")
-    nodes = staged(prints.filter("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash-nodes")
-    pair = T.StructType([T.StructField("node", schema["id"].dataType), T.StructField("lead", schema["id"].dataType)])
-    links = (_bucketed(nodes, max_bits, max_bucket).repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_bucket_links(max_bits, max_bucket), pair))
-    groups = nodes.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("lead", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits, max_bucket).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group, columns as they are."""
-    found = near_duplicates(docs, id_col, text_col)
-    return rows_with_ids(docs, found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col), id_col)
+    """The row of ``docs`` with the smallest id of each near-duplicate group, columns as they are."""
+    kept = _grouped(docs, id_col, text_col).select(F.col("first.id").alias(id_col), "first.content").distinct()
+    return rows_kept(docs, kept, id_col, _content(text_col))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

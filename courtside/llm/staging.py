@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.session import checkpoint_root
@@ -22,14 +22,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id is in the one column of ``ids``, one row per id, columns as they are.
+def rows_kept(docs: DataFrame, kept: DataFrame, id_col: str, content: Column) -> DataFrame:
+    """The rows of ``docs`` whose id and ``content`` are a row of ``kept``, each pair once, columns as they are.
 
-    A null id is a value of its own. Both steps use the same key, so the rows move once.
+    ``content`` tells texts apart and holds no ``=``; ``kept`` has ``id_col`` and it, as ``content``.
+    So rows that share an id, or have none, are decided one by one. All steps use the same key, so
+    the rows move once.
     """
-    key, copy = "key of the kept id", "number of the copy"
-    as_key = F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit(""))
-    wanted = ids.select(as_key.alias(key)).distinct()
+    key, copy = "key of the kept row", "number of the copy"
+
+    def as_key(text: Column) -> Column:
+        return F.concat(text.cast("string"), F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")))
+
+    wanted = kept.select(as_key(F.col("content")).alias(key)).distinct()
     once = Window.partitionBy(key).orderBy(key)
-    return (docs.withColumn(key, as_key).join(wanted.hint("merge"), key, "left_semi")
+    return (docs.withColumn(key, as_key(content)).join(wanted.hint("merge"), key, "left_semi")
             .withColumn(copy, F.row_number().over(once)).filter(F.col(copy) == 1).select(*docs.columns))

@@ -64,6 +64,19 @@ def test_deduplicated_rows_keep_their_columns(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_an_id_or_under_one_all_stay(spark):
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, 60)) for _ in range(7)]
+    near = texts[6] + " more"
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2].upper()), (5, texts[3]), (5, texts[4]), (5, texts[4]),
+            (5, texts[6]), (3, near), (6, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = exact_dedup.deduplicate_exactly(docs)
+    assert sorted(t.lower() for t in once.toPandas()["text"]) == sorted([*texts[:5], texts[6], near])
+    kept = simhash.one_of_each_group(docs).toPandas()
+    assert sorted(t.lower() for t in kept["text"]) == sorted([*texts[:5], near])
+
+
 def brute_simhash(text):
     found = lowered(text).split()
     shingles = [" ".join(found[i:i + 3]) for i in range(len(found) - 2)] or ([" ".join(found)] if found else [])
