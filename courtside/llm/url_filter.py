@@ -2,9 +2,10 @@
 
 A rule fits its host and all subdomains if the path starts with the rule's; the longest rule wins.
 Hosts whose pages the rules allow or block are the seeds. Trust follows links from the allowed ones
-(a personalised PageRank), and distrust goes back along links from the blocked ones, so whoever
-links to blocked hosts loses standing. A host is blocked where its distrust reaches a threshold and
-exceeds its trust. Pages without links to elsewhere leave a host with its own seed.
+(a personalised PageRank). Distrust is how much of a host's own links leads to blocked hosts, or to
+hosts that link to them, so it does not depend on how many others do the same. A host is blocked
+where its distrust reaches a threshold and exceeds its trust. Pages without links to elsewhere leave
+a host with its own seed.
 """
 
 from __future__ import annotations
@@ -45,16 +46,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def host_standing(seeds: DataFrame, links: DataFrame, damping: float = 0.85, precision: float = 1e-3) -> DataFrame:
-    """(host, trust, distrust), each from 0 to 1.
+    """(host, trust, distrust); distrust is from 0 to 1 and never below its seed.
 
-    ``seeds`` has ``host, trust, distrust``, one row per host; ``links`` has ``source, target, n``.
-    Each source deals its trust out by its links, each target its distrust back by the links it
-    gets. Every round is stored; rounds end when no host moves by more than ``precision``.
+    ``seeds`` has ``host, trust, distrust``, one row per host; ``links`` has ``source, target, n``,
+    where a null target stands for hosts that nothing is known of. Each source deals its trust out
+    by its links to known hosts, and takes the mean distrust of all it links to. Every round is
+    stored; rounds end when no host moves by more than ``precision``.
     """
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "n").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("to"), "n"))
-    total = both.groupBy("kind", "from").agg(F.sum("n").alias("total"))
-    dealt = staged(both.join(total, ["kind", "from"]).select("kind", "from", "to", (F.col("n") / F.col("total")).alias("share")), "host-links")
+    total = links.groupBy("source").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("known"))
+    shares = links.filter("target is not null").join(total, "source").select("source", "target", F.explode(F.create_map(
+        F.lit("trust"), F.col("n") / F.col("known"), F.lit("distrust"), F.col("n") / F.col("all"))).alias("kind", "share"))
+    trusting = F.col("kind") == "trust"
+    dealt = staged(shares.select("kind", F.when(trusting, F.col("source")).otherwise(F.col("target")).alias("from"),
+                                 F.when(trusting, F.col("target")).otherwise(F.col("source")).alias("to"), "share"), "host-links")
     seed = staged(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")),
                   "host-seeds")
     standing = seed.withColumn("value", F.col("seed"))
@@ -64,6 +68,7 @@ def host_standing(seeds: DataFrame, links: DataFrame, damping: float = 0.85, pre
         moved = standing.join(received, ["kind", "host"], "left").select(
             "kind", "host", "seed", F.col("value").alias("before"),
             ((1 - damping) * F.col("seed") + damping * F.coalesce("got", F.lit(0.0))).alias("value"))
+        moved = moved.withColumn("value", F.when(F.col("kind") == "distrust", F.greatest("seed", "value")).otherwise(F.col("value")))
         standing = staged(moved, "host-standing")
         change = standing.agg(F.max(F.abs(F.col("value") - F.col("before")))).first()[0]
         if change is None or change <= precision:
@@ -90,8 +95,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         F.count("*").alias("n"), *[F.avg((F.coalesce(F.col("match.verdict"), F.lit("")) == verdict).cast("double")).alias(name)
                                    for name, verdict in (("trust", "allow"), ("distrust", "block"))])
     shares = staged(shares, "hosts")
-    known = shares.select(F.col("host").alias("target"))
-    links = outside.join(known, "target", "left_semi").select("source", "target", "n").unionByName(
+    known = shares.select(F.col("host").alias("target"), F.col("host").alias("known"))
+    links = outside.join(known, "target", "left").groupBy("source", F.col("known").alias("target")).agg(F.sum("n").alias("n")).unionByName(
         shares.select(F.col("host").alias("source"), F.col("host").alias("target"), "n"))
     blocked = (host_standing(shares.select("host", "trust", "distrust"), links)
                .filter((F.col("distrust") >= least_distrust) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_links")))

@@ -47,11 +47,26 @@ def test_standing_matches_a_dense_solution(spark):
     links = [(f"h{i}", f"h{j}", int(weight[i, j])) for i in range(12) for j in range(12) if weight[i, j]]
     found = rows_of(url_filter.host_standing(spark.createDataFrame([(f"h{i}", *map(float, s)) for i, s in enumerate(seeds)], "host string, trust double, distrust double"),
                                              spark.createDataFrame(links, "source string, target string, n long"), precision=1e-6), "host").set_index("host")
-    for name, shares, seed in (("trust", (weight / weight.sum(axis=1, keepdims=True)).T, seeds[:, 0]), ("distrust", weight / weight.sum(axis=0), seeds[:, 1])):
-        expected = np.linalg.solve(np.eye(12) - 0.85 * shares, 0.15 * seed)
+    shares = weight / weight.sum(axis=1, keepdims=True)
+    trust, distrust = np.linalg.solve(np.eye(12) - 0.85 * shares.T, 0.15 * seeds[:, 0]), seeds[:, 1]
+    for _ in range(200):
+        distrust = np.maximum(seeds[:, 1], 0.15 * seeds[:, 1] + 0.85 * shares @ distrust)
+    for name, expected in (("trust", trust), ("distrust", distrust)):
         assert np.allclose([found[name][f"h{i}"] for i in range(12)], expected, atol=1e-4)
 
 
+def test_many_hosts_that_link_to_a_blocked_one_are_all_blocked(spark):
+    link, elsewhere = '<a href="http://evil.net/es/1">', '<a href="http://elsewhere.org/">'
+    rows = [(f"http://evil.net/{'es' if i < 90 else 'other'}/{i}", elsewhere * 20) for i in range(100)]
+    rows += [(f"http://fan{i}.org/{page}", link) for i in range(5) for page in range(50)]
+    rows += [(f"http://one-page{i}.org/", link * 50) for i in range(5)]
+    rows += [("http://news.org/", link + elsewhere * 50), ("http://quiet.org/", None)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages).select("host", "verdict").distinct().collect()
+    assert {tuple(r) for r in found} == {("evil.net", "block"), ("news.org", "allow"), ("quiet.org", "allow"),
+                                         *((f"{name}{i}.org", "block") for name in ("fan", "one-page") for i in range(5))}
+
+
 def brute_alignment(item, passage):
     """Best score of a local alignment: two for a match, minus one for anything else."""
     score = np.zeros((len(item) + 1, len(passage) + 1), int)
