@@ -1,15 +1,14 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Test items are taken in blocks of bounded size, each against all documents. A first pass counts in
-how many documents each n-gram of the items occurs. In every stretch of consecutive n-grams of an
-item, the rarest becomes a seed, so an item has seeds however often it was copied. A second pass
-looks the seeds up in every text and aligns the item, word by word, with the passage around them;
+Test items are taken in blocks of bounded size, each against all documents. Every n-gram of an item
+is a seed, so one intact n-gram is enough to find an edited copy. Where a text holds a seed and
+enough of the item's words around it, the item is aligned, word by word, with that passage;
 replaced, missing and additional words lower the similarity but do not break the alignment.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,7 +76,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 
 class Block:
-    """A block of test items, numbered: their words, n-grams and, once chosen, seeds."""
+    """A block of test items, numbered: their words, and all their n-grams sorted by code."""
 
     def __init__(self, items: list[tuple[object, str]], gram_words: int):
         self.gram_words, self.vocabulary = gram_words, Vocabulary()
@@ -86,36 +85,39 @@ class Block:
             for word in (words := words_of(text.encode("utf-8"))):
                 self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
             self.items.append(np.array([self.vocabulary[w] for w in words], np.int32))
-        self.grams = [gram_codes(item, gram_words)[1] for item in self.items]
-        self.all_grams = np.unique(np.concatenate(self.grams or [np.zeros(0, np.uint64)]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-
-    def choose_seeds(self, frequency: dict[int, int], stretch: int) -> None:
-        """Of every ``stretch`` consecutive n-grams of an item, the one in the fewest documents."""
-        seeds = defaultdict(set)
-        for number, grams in enumerate(self.grams):
-            rank = [(frequency.get(gram, 0), gram, at) for at, gram in enumerate(grams.tolist())]
-            for at in range(max(1, len(rank) - stretch + 1) if rank else 0):
-                _, gram, offset = min(rank[at:at + stretch])
-                seeds[gram].add((number, offset))
-        self.seeds = {gram: sorted(places) for gram, places in seeds.items()}
-        self.all_grams = np.unique(np.array(list(self.seeds), np.uint64))
-
-    def hits(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        grams = [gram_codes(item, gram_words) for item in self.items]
+        codes = np.concatenate([np.zeros(0, np.uint64), *[codes for _, codes in grams]])
+        order = np.argsort(codes, kind="stable")
+        self.codes = codes[order]
+        self.item = np.repeat(np.arange(len(grams), dtype=np.int32), [len(at) for at, _ in grams])[order]
+        self.offset = np.concatenate([np.zeros(0, np.int64), *[at for at, _ in grams]]).astype(np.int32)[order]
+        self.present = np.zeros(len(self.vocabulary) + 1, bool)
+
+    def begins(self, numbers: np.ndarray) -> dict[int, set[int]]:
+        """For each item that shares an n-gram with the text, where the item would begin in it."""
         at, codes = gram_codes(numbers, self.gram_words)
-        if not len(self.all_grams):
-            return at[:0], codes[:0]
-        place = np.minimum(np.searchsorted(self.all_grams, codes), len(self.all_grams) - 1)
-        met = self.all_grams[place] == codes
-        return at[met], codes[met]
+        begins = defaultdict(set)
+        if not len(self.codes) or not len(at):
+            return begins
+        first = np.searchsorted(self.codes, codes)
+        met = self.codes[np.minimum(first, len(self.codes) - 1)] == codes
+        at, first = at[met], first[met]
+        for place, low, high in zip(at.tolist(), first.tolist(), np.searchsorted(self.codes, codes[met], "right").tolist()):
+            for item, offset in zip(self.item[low:high].tolist(), self.offset[low:high].tolist()):
+                begins[item].add(place - offset)
+        return begins
+
+    def shared_words(self, item: np.ndarray, passage: np.ndarray) -> int:
+        """How many of the item's words the passage holds: no alignment matches more."""
+        self.present[passage] = True
+        self.present[0] = False
+        count = np.count_nonzero(self.present[item])
+        self.present[passage] = False
+        return count
 
     def matches(self, numbers: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first and last+1 word) for each item that the text holds."""
-        begins = defaultdict(set)
-        for at, code in zip(*(x.tolist() for x in self.hits(numbers))):
-            for item, offset in self.seeds[code]:
-                begins[item].add(at - offset)
-        for number, places in begins.items():
+        for number, places in self.begins(numbers).items():
             item, best, passages = self.items[number], (0, 0, 0), []
             slack = len(item) // 2 + 1
             for place in sorted(places):  # seeds of one copy lie on nearby diagonals
@@ -125,7 +127,10 @@ class Block:
                     passages.append([place, place])
             for first, last in passages:
                 low = max(0, first - slack)
-                matched, start, end = align(item, numbers[low:last + len(item) + slack])
+                passage = numbers[low:last + len(item) + slack]
+                if self.shared_words(item, passage) < least * len(item):
+                    continue
+                matched, start, end = align(item, passage)
                 best = max(best, (matched, low + start, low + end))
                 if matched == len(item):
                     break
@@ -133,17 +138,6 @@ class Block:
                 yield number, best[0] / len(item), best[1], best[2]
 
 
-def _count_grams(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, counts = shared.value, Counter()
-        for batch in batches:
-            for text in utf8_column(batch, "text"):
-                counts.update(np.unique(block.hits(block.vocabulary.numbers(text))[1]).tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(list(counts), np.uint64).view(np.int64)),
-                                          pa.array(list(counts.values()), pa.int64())], names=["gram", "n"])
-    return run
-
-
 def _find_items(shared, least: float, item_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared.value
@@ -160,14 +154,15 @@ def _find_items(shared, least: float, item_type: pa.DataType):
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           item_col: str = "item_id", item_text_col: str = "text", gram_words: int = 5,
-                          least_similarity: float = 0.8, stretch: int = 4, block_chars: int = 20_000_000) -> DataFrame:
+                          least_similarity: float = 0.8, block_chars: int = 20_000_000) -> DataFrame:
     """Test items found in documents: one row per document and item.
 
     Columns: ``id_col``, ``item_col``, ``similarity`` (share of the item's words that align),
     ``start_word`` and ``end_word`` (the passage, in words of the document). Case and ASCII
     punctuation do not count. Null texts count as empty; items of fewer than ``gram_words`` words
     are never found. Repeated rows give repeated results, and other columns are ignored. Each block
-    of about ``block_chars`` characters of items takes two passes over the documents.
+    of about ``block_chars`` characters of items takes one pass over the documents. A copy without
+    ``gram_words`` intact words in a row is not found.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -180,9 +175,6 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number) if blocks > 1 else items
         table = part.toArrow()
         block = Block(list(zip(table.column("item").to_pylist(), table.column("text").to_pylist())), gram_words)
-        counts = rows.select("text").mapInArrow(_count_grams(spark.sparkContext.broadcast(block)), "gram long, n long")
-        frequency = {r["gram"] % (1 << 64): r["n"] for r in counts.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-        block.choose_seeds(frequency, stretch)
         find = _find_items(spark.sparkContext.broadcast(block), least_similarity, table.schema.field("item").type)
         found.append(staged(rows.mapInArrow(find, result), "contaminated"))
     everything = found[0]

@@ -106,6 +106,18 @@ def test_copies_and_edited_copies_of_test_items_are_found(spark):
     assert decontamination.without_benchmark(odd_documents(spark), benchmark.limit(0)).count() == 8
 
 
+def test_copies_with_evenly_spaced_edits_are_found_beside_a_verbatim_one(spark):
+    rng = random.Random(7)
+    item = words(rng, 42)
+    edited = [[word if i % every else "edited" for i, word in enumerate(item)] for every in (6, 7, 8)]
+    texts = [" ".join([*words(rng, 30), *copy, *words(rng, 30)]) for copy in edited]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for docs in (texts, [*texts, " ".join(item)]):
+        found = rows_of(decontamination.contaminated_passages(documents(spark, docs), benchmark))
+        assert found["doc_id"].tolist() == list(range(len(docs)))
+        assert np.allclose(found["similarity"][:3], [35 / 42, 36 / 42, 36 / 42])
+
+
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
