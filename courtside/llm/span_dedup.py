@@ -1,9 +1,12 @@
 """Substring deduplication over sliding runs of sentences.
 
-Every run of several consecutive sentences is hashed. Over all documents, the first occurrence of a
-run (by document id, then position) stays, and each sentence that a later occurrence covers is cut
-from its text. A sentence without an end in sight is divided at words chosen by their own hash, so
-copies are divided at the same places wherever they stand.
+From every sentence on, the shortest run that is long enough is hashed. Over all documents, the
+first occurrence of a run (by document id, then position) stays, and each sentence that a later
+occurrence covers is cut from its text. A long sentence is divided at words chosen by their own hash
+and their neighbours', so copies are divided at the same places wherever they stand.
+
+Every repeated passage of 50 words holds a whole run: at either end at most 15 words belong to a
+sentence or part that goes on outside, and the 20 or more between them are a run or hold one.
 
 First occurrences come from partial minima. The join that finds the later ones may be split on a
 passage that a third of all documents share.
@@ -14,8 +17,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -28,44 +31,86 @@ from courtside.llm.text import words_of
 from courtside.sources.tables import read_table
 
 _END = re.compile(r"[.!?…。！？]+[\"'”’)\]]*\s+|\s*\n\s*")
-_WORD = re.compile(r"\S+\s*")
-LONG_SENTENCE = 30
+_WORD = re.compile(r"[^ \t\n\r\x0b\f]+[ \t\n\r\x0b\f]*")
+#: ASCII punctuation becomes an apostrophe, so that a word of nothing else still counts as one.
+_MARKED = bytes(b if b >= 0x80 or chr(b).isalnum() or b in b" \t\n\r\x0b\f" else 0x27 for b in range(256))
+#: Words of the longest sentence that stays whole, and of the longest part of a divided one.
+LONG_SENTENCE = 15
+LONGEST_PART = 8
+#: Words from which two sentences are a run; otherwise it takes more.
+PAIR_WORDS = 20
+
+
+def dividing_words(sentence: str) -> list[int]:
+    """The words to divide after: of every ``LONGEST_PART`` in a row, the last with the smallest hash."""
+    keys = [zlib.crc32(word.strip(b"'")) for word in sentence.lower().encode("utf-8").translate(_MARKED).split()]
+    found, best = [], -1
+    for last in range(LONGEST_PART - 1, len(keys)):
+        if best <= last - LONGEST_PART:
+            best = min(range(last, last - LONGEST_PART, -1), key=keys.__getitem__)
+        elif keys[last] <= keys[best]:
+            best = last
+        else:
+            continue
+        found.append(best)
+    return found
 
 
-def sentences(text: str) -> list[tuple[int, list[bytes]]]:
-    """The end of each sentence in ``text`` and its words; a part without words joins the one before."""
-    found: list[tuple[int, list[bytes]]] = []
+def sentences(text: str) -> list[tuple[int, list[bytes], bool]]:
+    """The end of each sentence or part in ``text``, its words, and whether it is a whole sentence.
+
+    One without words joins the one before.
+    """
+    found: list[tuple[int, list[bytes], bool]] = []
     at = 0
 
-    def add(end: int, words: list[bytes]) -> None:
+    def add(end: int, words: list[bytes], whole: bool) -> None:
         if words or not found:
-            found.append((end, words))
+            found.append((end, words, whole))
         else:
-            found[-1] = (end, found[-1][1])
+            found[-1] = (end, *found[-1][1:])
 
     for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        words = words_of(text[at:end].encode("utf-8"))
+        words, whole = words_of(text[at:end].encode("utf-8")), True
         if len(words) > LONG_SENTENCE:
-            held = 0
-            for word in _WORD.finditer(text, at, end):
-                held += 1
-                if held > 3 and zlib.crc32(b" ".join(words_of(word.group().encode("utf-8")))) % 8 == 0:
-                    add(word.end(), words_of(text[at:word.end()].encode("utf-8")))
-                    at, held = word.end(), 0
-            words = words_of(text[at:end].encode("utf-8"))
+            ends = [word.end() for word in _WORD.finditer(text, at, end)]
+            if len(ends) > LONG_SENTENCE:
+                whole = False
+                for place in dividing_words(text[at:end]):
+                    add(ends[place], words_of(text[at:ends[place]].encode("utf-8")), whole)
+                    at = ends[place]
+                words = words_of(text[at:end].encode("utf-8"))
         if end > at:
-            add(end, words)
+            add(end, words, whole)
         at = end
     return found
 
 
+def run_ends(parts: list[tuple[int, list[bytes], bool]], run: int, least_words: int) -> list[int | None]:
+    """For each sentence or part the end of the shortest run from it on; None where the text ends before.
+
+    A run has ``run`` whole sentences or more and ``least_words`` words, or any two and ``PAIR_WORDS``.
+    """
+    sizes = [0, *accumulate([len(words) for _, words, _ in parts])]
+    divided = [0, *accumulate([not whole for _, _, whole in parts])]
+    many, ends = max(PAIR_WORDS, least_words), []
+    for start in range(len(parts)):
+        for end in range(start + min(2, run), len(parts) + 1):
+            held = sizes[end] - sizes[start]
+            if held >= many or held >= least_words and end - start >= run and divided[end] == divided[start]:
+                ends.append(end)
+                break
+        else:
+            ends.append(None)
+    return ends
+
+
 def span_hashes(text: str, run: int, least_words: int) -> list[int | None]:
-    """A hash for the run that starts at each sentence; None for one of fewer than ``least_words`` words."""
-    parts = [words for _, words in sentences(text)]
-    digests = b"".join([xxhash.xxh64_digest(b" ".join(words)) for words in parts])
-    sizes = np.append(0, np.cumsum([len(words) for words in parts]))
-    return [xxhash.xxh64_intdigest(digests[8 * i:8 * (i + run)]) - (1 << 63) if sizes[i + run] - sizes[i] >= least_words else None
-            for i in range(len(parts) - run + 1)]
+    """A hash for the run that starts at each sentence; None where there is none."""
+    parts = sentences(text)
+    digests = b"".join([xxhash.xxh64_digest(b" ".join(words)) for _, words, _ in parts])
+    return [None if end is None else xxhash.xxh64_intdigest(digests[8 * start:8 * end]) - (1 << 63)
+            for start, end in enumerate(run_ends(parts, run, least_words))]
 
 
 def _hash_spans(run: int, least_words: int):
@@ -76,20 +121,22 @@ def _hash_spans(run: int, least_words: int):
     return hashes
 
 
-def cut(text: str, starts: list[int], run: int) -> tuple[str, int, int]:
+def cut(text: str, starts: list[int], run: int, least_words: int = 12) -> tuple[str, int, int]:
     """``text`` without the sentences that the runs cover; sentences in all, and cut."""
     parts = sentences(text)
-    gone = {i for start in starts for i in range(start, start + run)}
-    begins = [0, *(end for end, _ in parts)]
+    ends = run_ends(parts, run, least_words) if len(starts) else []
+    gone = {i for start in starts for i in range(start, ends[start])}
+    begins = [0, *(end for end, *_ in parts)]
     return "".join([text[begins[i]:begins[i + 1]] for i in range(len(parts)) if i not in gone]), len(parts), len(gone)
 
 
 def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3,
                            least_words: int = 12) -> DataFrame:
-    """Each document's text without the sentences that repeat a run of ``run`` sentences met before.
+    """Each document's text without the sentences that repeat a run met before.
 
     Returns one row per row of ``docs``: ``id_col``, ``text_col``, ``n_sentences`` and ``n_removed``.
-    Runs of fewer than ``least_words`` words never count as repeated. A text without repeats comes
+    A run has at least ``run`` whole sentences and ``least_words`` words, or two sentences or parts
+    of a long one with 20 words together; ``n_sentences`` and ``n_removed`` count such parts. A text without repeats comes
     back unchanged, a null text as empty. Repeated rows of one id are one document: they keep and
     lose the same sentences. Rows with a null id are left whole. Other columns are ignored.
     """
@@ -103,7 +150,7 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")
     def remaining(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(text, () if begins is None else begins.tolist(), run) for text, begins in zip(texts, starts)],
+        return pd.DataFrame([cut(text, () if begins is None else begins.tolist(), run, least_words) for text, begins in zip(texts, starts)],
                             columns=["text", "n_sentences", "n_removed"])
 
     return rows.join(later, "id", "left").select("id", remaining("text", "starts").alias("left")).select(

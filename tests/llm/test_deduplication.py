@@ -159,6 +159,36 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert found["text"][3] == texts[3] and len(found["text"][4].split()) < 30
 
 
+def test_two_sentences_and_short_lines_that_repeat_are_cut(spark):
+    rng = random.Random(8)
+    own = [" ".join(" ".join(words(rng, 8)) + "." for _ in range(4)) for _ in range(4)]
+    pair = " ".join(" ".join(words(rng, 28)) + "." for _ in range(2))
+    lines = "\n".join(" ".join(words(rng, 3)) for _ in range(18))
+    found = rows_of(span_dedup.without_repeated_spans(documents(spark, [
+        f"{own[0]} {pair} {own[1]}", f"{own[2]} {pair} {own[3]}", f"{own[0][::-1]}\n{lines}\n{own[1][::-1]}", f"{own[2][::-1]}\n{lines}\n{own[3][::-1]}"])))
+    assert found["text"].tolist()[1::2] == [f"{own[2]} {own[3]}", f"{own[2][::-1]}\n{own[3][::-1]}"]
+    assert found["n_removed"].tolist()[::2] == [0, 0]
+
+
+def test_every_passage_of_fifty_words_holds_a_whole_run():
+    rng = random.Random(9)
+
+    def prose(count, longest):
+        found = words(rng, count)
+        left = rng.randint(1, longest)
+        for i in range(count):
+            left -= 1
+            if not left:
+                found[i], left = found[i] + ".", rng.randint(1, longest)
+        return " ".join(found)
+
+    for _ in range(2000):
+        passage = prose(50, rng.choice([2, 5, 15, 16, 30, 60, 200]))
+        spans = [set(span_dedup.span_hashes(f"{prose(rng.randint(1, 40), 30)} {passage} {prose(rng.randint(1, 40), 30)}", 3, 12)) - {None}
+                 for _ in range(2)]
+        assert spans[0] & spans[1], passage
+
+
 def test_sentences_join_to_the_whole_text():
     for text in ("", " ", "\n\nA b! C?\n \nD", "... a. b", "word " * 500, "é. ü? 漢字。 x"):
         assert span_dedup.cut(text, [], 3)[0] == text
