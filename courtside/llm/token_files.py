@@ -39,34 +39,47 @@ RANK_BYTES = 64
 #: Sections of a file start at multiples of this.
 ALIGNED = 64
 #: Characters of text that are encoded together, and ids that are read together.
-TEXT_CHUNK, ID_CHUNK = 1 << 22, 1 << 20
+TEXT_CHUNK, ID_CHUNK = 1 << 21, 1 << 20
 #: A text whose ids show whether a tokenizer treats words and the punctuation behind them one by one.
 PROBE = "Don't stop, they're (at 42nd) l'été_b: x-y!z end."
 
 
-def levels(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level its bytes, bitmap and directory."""
-    ids = ids.astype(np.uint32)
-    while True:
-        rest = ids >> 8
-        more = rest > 0
-        bitmap = np.zeros(-(-len(ids) // (8 * RANK_BYTES)) * RANK_BYTES, np.uint8)
-        packed = np.packbits(more, bitorder="little")
-        bitmap[:len(packed)] = packed
-        blocks = np.bitwise_count(bitmap).reshape(-1, RANK_BYTES).sum(axis=1, dtype=np.uint64)
-        yield (ids & 0xFF).astype(np.uint8), bitmap, np.append(np.uint64(0), np.cumsum(blocks, dtype=np.uint64))
-        if not more.any():
-            return
-        ids = rest[more]
-
-
-def write_token_file(sink, documents: pa.RecordBatch, ids: np.ndarray) -> None:
-    """Write ``ids`` and the index of their documents (``id`` and ``end``, the ids up to its end)."""
+class Codes:
+    """Ids divided among levels as they come: for each level its bytes, and which ids go on."""
+
+    def __init__(self):
+        self.size, self.levels = 0, [([], [])]
+
+    def add(self, ids: np.ndarray) -> None:
+        self.size += len(ids)
+        for level in range(4):
+            if level == len(self.levels):
+                self.levels.append(([], []))
+            more = ids > 0xFF
+            self.levels[level][0].append(ids.astype(np.uint8))
+            self.levels[level][1].append(more)
+            ids = ids[more] >> 8
+            if not len(ids):
+                return
+
+    def sections(self) -> Iterator[np.ndarray]:
+        """For each level its bytes, bitmap and directory."""
+        for parts, more in self.levels:
+            packed = np.packbits(np.concatenate([np.zeros(0, bool), *more]), bitorder="little")
+            bitmap = np.append(packed, np.zeros(-len(packed) % RANK_BYTES, np.uint8))
+            blocks = np.bitwise_count(bitmap).reshape(-1, RANK_BYTES).sum(axis=1, dtype=np.uint64)
+            yield np.concatenate([np.zeros(0, np.uint8), *parts])
+            yield bitmap
+            yield np.append(np.uint64(0), np.cumsum(blocks, dtype=np.uint64))
+
+
+def write_token_file(sink, documents: pa.RecordBatch, codes: Codes) -> None:
+    """Write ids and the index of their documents (``id`` and ``end``, the ids up to its end)."""
     index = pa.BufferOutputStream()
     with pa.ipc.new_stream(index, documents.schema) as writer:
         writer.write_batch(documents)
-    sections = [index.getvalue(), *[part.tobytes() for level in levels(ids) for part in level]]
-    header = json.dumps({"ids": len(ids), "sections": [len(s) for s in sections]}).encode()
+    sections = [index.getvalue(), *map(pa.py_buffer, codes.sections())]
+    header = json.dumps({"ids": codes.size, "sections": [s.size for s in sections]}).encode()
     written = 0
     for section in [MAGIC + len(header).to_bytes(8, "little") + header, *sections]:
         written += sink.write(section)
@@ -129,16 +142,22 @@ class Encoder:
     once. Others get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, most_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, end_id: int, most_words: int = 300_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id, self.most_words = Tokenizer.from_str(tokenizer_json), end_id, most_words
-        self.known: dict[str, list[int]] = {}
         special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         marks = "".join(re.escape(mark) for mark in digits + punctuation if mark not in special)
         self.behind = rf"(\pL)([{marks}])"
         whole = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
         self.by_word = whole == list(chain.from_iterable(self._encoded(self._words(pa.array([PROBE])).flatten().to_pylist())))
+        self._forget()
+
+    def _forget(self) -> None:
+        """No known words but the end of a text, which has the first place."""
+        self.known, self.ids = pa.array([""]), np.array([self.end_id], np.uint32)
+        self.begin, self.size = np.array([0]), np.array([1])
 
     def _words(self, texts: pa.Array) -> pa.Array:
         """Words without the punctuation behind them, which begins a word of its own; special tokens stay whole."""
@@ -147,23 +166,44 @@ class Encoder:
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words. Those of letters go together: a text of as many parts as words has one part for each."""
+        letters = pc.match_substring_regex(words, r"^\pL+$")
+        together, alone = words.filter(letters).to_pylist(), words.filter(pc.invert(letters)).to_pylist()
+        groups = [together[at:at + 1000] for at in range(0, len(together), 1000)]
+        order, ids, sizes = [], [], []
+        for group in groups:
+            encoding = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            parts = np.array(encoding.word_ids)
+            if parts[-1] + 1 == len(group):
+                order += group
+                ids.append(np.array(encoding.ids, np.uint32))
+                sizes.append(np.bincount(parts))
+            else:
+                alone += group
+        lists = self._encoded(alone)
+        sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter(chain.from_iterable(lists), np.uint32, sizes[-1].sum()))
+        size = np.concatenate(sizes)
+        self.begin = np.append(self.begin, len(self.ids) + np.cumsum(size) - size)
+        self.known, self.size = pa.concat_arrays([self.known, pa.array(order + alone, pa.string())]), np.append(self.size, size)
+        self.ids = np.concatenate([self.ids, *ids])
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = self._words(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.filter(pc.not_equal(coded.dictionary, ""))
         if len(self.known) > self.most_words:
-            self.known = {}
-        new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._encoded(new)))
-        lists = [*map(self.known.__getitem__, distinct), [self.end_id]]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        pool = np.fromiter(chain.from_iterable(lists), np.uint32, sizes.sum())
-        begins = np.cumsum(sizes) - sizes
+            self._forget()
+        if len(new := distinct.filter(pc.invert(pc.is_in(distinct, self.known)))):
+            self._learn(new)
+        place = pc.index_in(coded.dictionary, self.known).to_numpy()
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
-        word = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(distinct))
-        taken = sizes[word]
+        word = np.insert(place[coded.indices.to_numpy()], ends, 0)
+        taken = self.size[word] * (word > 0)
+        taken[ends + np.arange(len(ends))] = 1
         upto = np.cumsum(taken)
-        ids = pool[np.repeat(begins[word] - upto + taken, taken) + np.arange(upto[-1] if len(upto) else 0)]
+        ids = self.ids[np.repeat(self.begin[word] - upto + taken, taken) + np.arange(upto[-1])]
         return ids, np.diff(np.append(0, upto[ends + np.arange(len(ends))]))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -196,40 +236,35 @@ def _write_files(tokenizer, folder: str, end_id: int, file_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         part, number, encoder = TaskContext.get().partitionId(), 0, None
-        ids: list[np.ndarray] = []
-        sizes: list[np.ndarray] = []
-        owners: list[pa.Array] = []
+        codes, sizes, owners = Codes(), [], []
 
         def written() -> pa.RecordBatch:
-            nonlocal number
-            tokens, ends, names = np.concatenate(ids), np.cumsum(np.concatenate(sizes)), pa.concat_arrays(owners)
+            nonlocal number, codes, sizes, owners
+            documents = pa.RecordBatch.from_arrays([pa.concat_arrays(owners), pa.array(np.cumsum(np.concatenate(sizes)))], names=["id", "end"])
             path = f"{base}/part-{part:06d}-{number:04d}-{uuid.uuid4().hex}.tokens"
             store.create_dir(base, recursive=True)
             with store.open_output_stream(path) as sink:
-                write_token_file(sink, pa.RecordBatch.from_arrays([names, pa.array(ends)], names=["id", "end"]), tokens)
-            row = [[part], [number], [path[len(base) + 1:]], [len(tokens)]]
-            number += 1
-            for held in (ids, sizes, owners):
-                held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), pa.array(row[1], pa.int32()), pa.array(row[2]), pa.array(row[3])],
-                                              names=["part", "number", "file", "n_ids"])
+                write_token_file(sink, documents, codes)
+            row = {"part": part, "number": number, "file": path[len(base) + 1:], "n_ids": codes.size}
+            number, codes, sizes, owners = number + 1, Codes(), [], []
+            return pa.RecordBatch.from_pylist([row], pa.schema({"part": pa.int32(), "number": pa.int32(), "file": pa.string(), "n_ids": pa.int64()}))
 
         for batch in batches:
             encoder, at = encoder or Encoder(tokenizer.value, end_id), 0
             for tokens, lengths in encoder.encode(batch.column("text")):
-                ids.append(tokens)
+                codes.add(tokens)
                 sizes.append(lengths)
                 owners.append(batch.column("id").slice(at, len(lengths)))
                 at += len(lengths)
-                if sum(map(len, ids)) >= file_ids:
+                if codes.size >= file_ids:
                     yield written()
-        if ids:
+        if sizes:
             yield written()
     return run
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                      end_id: int = 2, file_ids: int = 1 << 25) -> list[tuple[str, int]]:
+                      end_id: int = 2, file_ids: int = 1 << 24) -> list[tuple[str, int]]:
     """Write all texts as token files to ``folder``, which executors share; returns (path, ids before it).
 
     Documents come in the order of their ids, null ids first, and each ends with ``end_id``. Texts of one

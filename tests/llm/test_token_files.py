@@ -12,7 +12,14 @@ from corpus import documents, odd_documents
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from courtside.llm.token_files import Encoder, TokenFile, document_tokens, stored_documents, write_token_file, write_token_files
+from courtside.llm.token_files import Codes, Encoder, TokenFile, document_tokens, stored_documents, write_token_file, write_token_files
+
+
+def codes_of(ids: np.ndarray) -> Codes:
+    codes = Codes()
+    for part in np.array_split(ids, 3):
+        codes.add(part)
+    return codes
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -25,7 +32,7 @@ def test_every_token_and_run_is_read_back(highest):
     ids = (rng.random(5000) ** 4 * highest).astype(np.uint32)
     ids[rng.integers(0, 5000, 20)] = highest
     sink = pa.BufferOutputStream()
-    write_token_file(sink, pa.RecordBatch.from_arrays([pa.array(["a", None]), pa.array([0, 5000])], names=["id", "end"]), ids)
+    write_token_file(sink, pa.RecordBatch.from_arrays([pa.array(["a", None]), pa.array([0, 5000])], names=["id", "end"]), codes_of(ids))
     file = TokenFile(sink.getvalue())
     assert file.documents.to_pylist() == [{"id": "a", "end": 0}, {"id": None, "end": 5000}] and file.size == 5000
     assert np.array_equal(file.ids(0, 5000), ids)
@@ -36,7 +43,7 @@ def test_every_token_and_run_is_read_back(highest):
 
 def test_an_empty_file_has_no_tokens():
     sink = pa.BufferOutputStream()
-    write_token_file(sink, pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["id", "end"]), np.zeros(0, np.uint32))
+    write_token_file(sink, pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, names=["id", "end"]), codes_of(np.zeros(0, np.uint32)))
     assert len(TokenFile(sink.getvalue()).ids(0, 0)) == 0
 
 
