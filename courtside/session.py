@@ -42,10 +42,16 @@ def _strip_scheme(path: str) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder holding stored tables: the workspace setting, else the SQL warehouse."""
+    """Folder holding stored tables: the workspace setting, else the SQL warehouse.
+
+    A cluster that names neither is refused, as Spark's default is a folder on the driver's own disk.
+    """
     configured = spark.conf.get(WORKSPACE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    unset = _strip_scheme(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORKSPACE_CONF} or spark.sql.warehouse.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/courtside"
 
 

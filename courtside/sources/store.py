@@ -1,11 +1,11 @@
 """Stored tables as Parquet folders under one namespace folder.
 
-A table is a folder ``<root>/<namespace>/<name>``. Every write goes to a new version folder in it,
-and a small pointer file, published in one step at the end, names the versions that make the table. A
-reader follows the newest pointer once and keeps its files: no write changes or removes stored files,
-so jobs may build the same table at the same time, and a write that stops half-way changes nothing.
-``replace`` swaps single values of a key column (a season, a league) and leaves the others where they
-are. Append-only tables (histories, logs) get a folder per append and need no pointer.
+A table is a folder ``<root>/<namespace>/<name>``. A write makes new folders in it, one for each value
+of a key column such as the season, and a small pointer file, published in one step at the end, names
+the folder of every value. A reader follows the newest pointer once and opens just these folders: no
+write changes or removes stored files, so jobs may build the same table at the same time, and a write
+that stops half-way changes nothing. ``replace`` points single values to new folders. Append-only
+tables (histories, quarantines) get a folder per append and need no pointer.
 
 Superseded versions stay until the cluster's retention removes them.
 """
@@ -16,10 +16,8 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from courtside.session import namespace_for, warehouse_root
@@ -104,7 +102,7 @@ class TableStore:
         return self.current(name) is not None or path_exists(self.spark, f"{self.path(name)}/appended")
 
     def current(self, name: str) -> dict | None:
-        """The pointer: ``schema``, ``key``, ``versions`` (folder and key values, oldest first) and ``note``."""
+        """The pointer: ``schema``, ``key``, ``folders`` (of each key value, as ``key=value``) and ``note``."""
         return published(self.spark, self._pointer(name))
 
     def read(self, name: str) -> DataFrame:
@@ -113,36 +111,40 @@ class TableStore:
         return self.spark.read.parquet(f"{self.path(name)}/appended").drop("append_id")
 
     def read_version(self, name: str, pointer: dict) -> DataFrame:
-        """The table as it was when ``pointer`` was current."""
-        schema, replaced, parts = StructType.fromJson(pointer["schema"]), set(), []
-        for version in reversed(pointer["versions"]):
-            rows = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{version['folder']}")
-            if replaced:
-                rows = rows.where(~F.col(pointer["key"]).isin(sorted(replaced)))
-            replaced |= set(version["values"] or ())
-            parts.append(rows)
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
-
-    def _publish(self, name: str, df: DataFrame, key: str | None, values: list | None, before: list[dict],
-                 note: dict | None) -> DataFrame:
-        folder = f"version-{uuid.uuid4().hex}"
+        """The table as it was when ``pointer`` was current; a filter on its key opens only those folders."""
+        schema = StructType.fromJson(pointer["schema"])
+        if not pointer["folders"]:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*[f"{self.path(name)}/{f}" for f in pointer["folders"].values()]).select(*schema.names)
+
+    def _publish(self, name: str, df: DataFrame, key: str | None, before: dict[str, str], note: dict | None) -> DataFrame:
+        version = f"version=v{uuid.uuid4().hex}"
         writer = df.write.partitionBy(key) if key else df.write
-        writer.parquet(f"{self.path(name)}/{folder}")
-        kept = [v for v in before if v["values"] is None or not set(v["values"]) <= set(values or ())]
+        writer.parquet(f"{self.path(name)}/{version}")
+        folders = {"": version}
+        if key:
+            fs, hpath = _jvm_path(self.spark, f"{self.path(name)}/{version}")
+            values = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+            folders = before | {value: f"{version}/{value}" for value in values if value.startswith(f"{key}=")}
         schema = StructType([StructField(f.name, f.dataType) for f in df.schema.fields])
-        pointer = {"schema": schema.jsonValue(), "key": key, "note": note,
-                   "versions": [*kept, {"folder": folder, "values": values}]}
+        pointer = {"schema": schema.jsonValue(), "key": key, "folders": folders, "note": note}
         publish(self.spark, self._pointer(name), pointer)
         return self.read_version(name, pointer)
 
     def write(self, df: DataFrame, name: str, key: str | None = None, note: dict | None = None) -> DataFrame:
         """Make ``df`` the table ``name``, in folders by ``key`` if given; returns a reader of the stored rows."""
-        return self._publish(name, df, key, None, [], note)
+        return self._publish(name, df, key, {}, note)
 
-    def replace(self, df: DataFrame, name: str, key: str, values: Sequence, note: dict | None = None) -> DataFrame:
-        """Put ``df`` in place of all stored rows whose ``key`` is one of ``values``."""
-        before = self.current(name) or {"versions": []}
-        return self._publish(name, df, key, sorted(values), before["versions"], note)
+    def replace(self, df: DataFrame, name: str, key: str, values: Sequence[int], note: dict | None = None,
+                pointer: dict | None = None) -> DataFrame:
+        """Put ``df`` in place of all stored rows whose ``key`` is one of ``values``; it has no other values.
+
+        The other rows are those of ``pointer``, by default the current one.
+        """
+        before = (pointer or self.current(name) or {"folders": {}})["folders"]
+        gone = {f"{key}={value}" for value in values}
+        return self._publish(name, df, key, {value: folder for value, folder in before.items() if value not in gone}, note)
 
     def append(self, df: DataFrame, name: str, key: str | None = None) -> None:
         """Add rows to an append-only table, in folders by ``key`` if given."""

@@ -58,7 +58,14 @@ def test_replaced_values_leave_the_others(spark, tmp_path):
     assert sorted(map(tuple, store.read("t").collect())) == [(2020, 1), (2021, 20)]
     store.replace(rows((2021, 21), (2022, 30)), "t", "season", [2021, 2022])
     assert sorted(map(tuple, store.read("t").collect())) == [(2020, 1), (2021, 21), (2022, 30)]
-    assert len(store.current("t")["versions"]) == 2
+    folders = store.current("t")["folders"]
+    assert sorted(folders) == ["season=2020", "season=2021", "season=2022"]
+    assert folders["season=2020"] == version["folders"]["season=2020"]  # never written again
+    opened = {f.rsplit("/", 2)[-2] for f in store.read("t").where("season = 2021").inputFiles()}
+    assert "season=2021" in opened and len(store.read("t").where("season = 2021").collect()) == 1
+    store.replace(rows((2022, 31)), "t", "season", [2020, 2021, 2022], pointer=version)
+    assert sorted(map(tuple, store.read("t").collect())) == [(2022, 31)]
+    assert store.write(rows().limit(0), "t", key="season").count() == store.read("t").count() == 0
     assert first.count() == store.read_version("t", version).count() == 3
     store.append(rows((1, 1)), "log")
     store.append(rows((1, 1)), "log")
