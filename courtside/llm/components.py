@@ -11,13 +11,13 @@ from courtside.llm.staging import staged
 def _lead_larger(links: DataFrame) -> DataFrame:
     """Every node points its larger neighbours to the smallest of its neighbours and itself."""
     both = links.unionByName(links.select(F.col("lead").alias("node"), F.col("node").alias("lead")))
-    lowest = both.groupBy("node").agg(F.min("lead").alias("low")).withColumn("low", F.least("low", "node"))
+    lowest = staged(both.groupBy("node").agg(F.min("lead").alias("low")).withColumn("low", F.least("low", "node")), "lowest")
     return both.filter("lead > node").join(lowest, "node").select(F.col("lead").alias("node"), F.col("low").alias("lead"))
 
 
 def _lead_smaller(links: DataFrame) -> DataFrame:
     """Every node points itself and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("lead").alias("low"))
+    lowest = staged(links.groupBy("node").agg(F.min("lead").alias("low")), "lowest")
     others = links.join(lowest, "node").filter("lead <> low").select(F.col("lead").alias("node"), F.col("low").alias("lead"))
     return others.unionByName(lowest.select("node", F.col("low").alias("lead")))
 
@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``lead``, in any direction. The rounds grow with the
     logarithm of the longest path. Each round is stored, so a lost executor costs one round at most.
-    A hot node's neighbours stay separate rows: its minimum is a partial aggregate, and the join
-    that follows may be split.
+    A hot node's neighbours stay separate rows: its minimum is a partial aggregate, stored before the
+    join that follows, so that Spark can split this.
     """
     links = staged(links.select(F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead"))
                    .filter("node <> lead").distinct(), "links")

@@ -183,10 +183,15 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     return everything.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that hold no test item, columns as they are."""
-    found = contaminated_passages(docs, benchmark, id_col).select(F.col(id_col).alias("found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["found"]), "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no test item, columns as they are.
+
+    A row is known by its id and text. So rows that share an id, or have none, are decided one by one.
+    """
+    key = "key of the row"
+    keyed = docs.withColumn(key, F.concat_ws("=", F.xxhash64(text_col).cast("string"), F.col(id_col).cast("string")))
+    found = contaminated_passages(keyed.select(key, text_col), benchmark, key, text_col).select(key).distinct()
+    return keyed.join(found, key, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

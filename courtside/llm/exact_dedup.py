@@ -7,7 +7,8 @@ depend on where the text was cut, so a huge document needs no second pass and no
 Texts whose fingerprints and lengths agree are then compared chunk by chunk: per chunk position
 the smallest and the largest content of the group must be the same. That is an aggregate with
 partial results on the map side, so a group that holds a third of all rows sends one row per map
-task. A group whose contents differ (a hash collision) is separated by the texts' SHA-256.
+task. A group whose contents differ (a hash collision) is separated by the texts' SHA-256. What is
+known of each group is stored before it is joined to the rows, so that Spark can split a large group.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     digests = staged(rows.mapInArrow(_digests, schema), "text-digests").distinct()
     key = ["fingerprint", "n_bytes"]
 
-    shared = digests.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1 and n_bytes > 0").select(*key)
+    shared = staged(digests.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1 and n_bytes > 0").select(*key), "shared-digests")
     suspects = digests.join(shared, key, "left_semi").select("id", *key).distinct()
     mixed = (rows.join(suspects, rows["id"].eqNullSafe(suspects["id"])).select(*key, "text")
              .mapInArrow(_chunks, "fingerprint long, n_bytes long, chunk_no long, chunk binary")
@@ -123,7 +124,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     content = F.when(F.col("mixed"), F.col("text_sha256")).otherwise("").alias("content")
     exact = digests.join(mixed, key, "left").select("id", *key, content, "text_sha256")
-    groups = exact.groupBy(*key, "content").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = staged(exact.groupBy(*key, "content").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
     return exact.join(groups, [*key, "content"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

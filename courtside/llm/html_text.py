@@ -3,7 +3,8 @@
 The standard library's parser streams a page as events, which become lines: one per block of text,
 with the tags met in and before it. Characters per tag are high in running text and low in menus
 and link lists. The ratios are smoothed with a Gaussian and cut at a threshold into clusters; the
-sections that hold a cluster are the article, short lines of theirs included.
+sections that hold a cluster are the article, short lines of theirs included, and so are short sections
+between two of them side by side.
 
 Elements whose tag, role or class says that they are no article text never form lines.
 """
@@ -37,7 +38,10 @@ ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog for
 #: Words in a class or id that name a part beside the article.
 HINTS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+    respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+COMMENTS = frozenset("comment comments disqus reply".split())
+#: Names of lists of further reading; other names with this word may belong to the article.
+RELATED = re.compile(r"(?<![\w-])related(?:[-_](?:articles?|content|links|news|posts?|reading|stories))?(?![\w-])")
 _WORDS = re.compile(r"(?:(?:has|no|with)[-_])?[a-z0-9]+")
 
 
@@ -50,7 +54,8 @@ class _Lines(HTMLParser):
         self.tags: list[int] = []
         self.sections: list[int] = []
         self.parts: list[str] = []
-        self.met = self.section_count = 0
+        self.met = 0
+        self.around = [0]  # for each section the one that it stands in
         self.open: list[tuple[str, bool, bool, int]] = []  # tag, beside the article, in an article, section
         self.counts: Counter = Counter()
 
@@ -69,10 +74,13 @@ class _Lines(HTMLParser):
     def is_other(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
         if tag in OTHER or tag == "header" and not in_article:
             return True
-        if tag in ARTICLES or tag in ("html", "body"):
+        if tag in ("html", "body", "main"):
             return False
         values = {name: (value or "").lower() for name, value in attrs}
+        if tag == "article":  # a page may name its article after anything; comments say so
+            return any(w in COMMENTS for w in _WORDS.findall(f"{values.get('class', '')} {values.get('id', '')}"))
         return ("hidden" in values or values.get("aria-hidden") == "true" or values.get("role") in ROLES
+                or bool(RELATED.search(f"{values.get('class', '')} {values.get('id', '')}"))
                 or any(w in HINTS for w in _WORDS.findall(f"{values.get('class', '')} {values.get('id', '')}"))
                 or "display:none" in values.get("style", "").replace(" ", ""))
 
@@ -91,8 +99,8 @@ class _Lines(HTMLParser):
             return
         _, other, in_article, section = self.open[-1] if self.open else ("", False, False, 0)
         if tag in SECTIONS and not in_article:
-            self.section_count += 1
-            section = self.section_count
+            self.around.append(section)
+            section = len(self.around) - 1
         self.open.append((tag, other or self.is_other(tag, attrs, in_article), in_article or tag in ARTICLES, section))
         self.counts[tag] += 1
 
@@ -133,7 +141,11 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     ratios = _smoothed(np.array([len(t) for t in page.texts]) / np.array(page.tags), sigma)
     chosen = ratios >= min(threshold * ratios.std(), ratios.mean())
     sections = np.array(page.sections)
+    around = np.array(page.around)[sections]
     kept = np.isin(sections, sections[chosen])
+    for outer in np.unique(around[kept & (sections > 0)]):
+        beside = np.flatnonzero(kept & (around == outer))
+        kept[beside[0]:beside[-1]] |= around[beside[0]:beside[-1]] == outer
     return " ".join(text for text, keep in zip(page.texts, kept) if keep)
 
 

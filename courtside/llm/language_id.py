@@ -204,6 +204,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_with_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; texts that are null or hold no letter go."""
-    found = identify_language(learned_model(docs), docs.sparkSession, F.col("text"))
+    """The rows of ``docs`` whose language can be told; texts that are null or hold no letter go.
+
+    Without any language label to learn from, every text with a letter stays. Repeated rows stay or go
+    together, and other columns are kept as they are.
+    """
+    model = learned_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(model, docs.sparkSession, F.col("text"))
     return docs.filter(found["lang"] != UNDETERMINED)

@@ -8,8 +8,8 @@ and their neighbours', so copies are divided at the same places wherever they st
 Every repeated passage of 50 words holds a whole run: at either end at most 15 words belong to a
 sentence or part that goes on outside, and the 20 or more between them are a run or hold one.
 
-First occurrences come from partial minima. The join that finds the later ones may be split on a
-passage that a third of all documents share.
+First occurrences come from partial minima and are stored, so that Spark can split the join that finds
+the later ones on a passage that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -145,7 +145,7 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     hashed = staged(rows.filter("id is not null").mapInArrow(_hash_spans(run, least_words), schema), "sentence-spans")
     spans = hashed.select("id", F.posexplode("spans").alias("at", "span")).filter("span is not null")
     first = spans.groupBy("span").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = (spans.join(first.select("span", "first"), "span").filter(F.struct("id", "at") != F.col("first"))
+    later = (spans.join(staged(first.select("span", "first"), "first-spans"), "span").filter(F.struct("id", "at") != F.col("first"))
              .groupBy("id").agg(F.collect_set("at").alias("starts")))
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")

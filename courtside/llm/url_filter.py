@@ -6,6 +6,10 @@ Hosts whose pages the rules allow or block are the seeds. Trust follows links fr
 hosts that link to them, so it does not depend on how many others do the same. A host is blocked
 where its distrust reaches a threshold and exceeds its trust. Pages without links to elsewhere leave
 a host with its own seed.
+
+Trust counts as the share of a host's whole rank that comes from allowed hosts, so it has the scale of
+distrust however many hosts link to it. What the rules say of a host's own pages comes first: links from
+elsewhere make up for the part of them that is not blocked.
 """
 
 from __future__ import annotations
@@ -46,20 +50,23 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def host_standing(seeds: DataFrame, links: DataFrame, damping: float = 0.85, precision: float = 1e-3) -> DataFrame:
-    """(host, trust, distrust); distrust is from 0 to 1 and never below its seed.
+    """(host, trust, distrust, rank); distrust is from 0 to 1 and never below its seed.
 
     ``seeds`` has ``host, trust, distrust``, one row per host; ``links`` has ``source, target, n``,
     where a null target stands for hosts that nothing is known of. Each source deals its trust out
-    by its links to known hosts, and takes the mean distrust of all it links to. Every round is
-    stored; rounds end when no host moves by more than ``precision``.
+    by its links to known hosts, and takes the mean distrust of all it links to. ``rank`` is what trust
+    would be if every host were a full seed. Every round is stored; rounds end when no host moves by more
+    than ``precision``.
     """
     total = links.groupBy("source").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("known"))
     shares = links.filter("target is not null").join(total, "source").select("source", "target", F.explode(F.create_map(
-        F.lit("trust"), F.col("n") / F.col("known"), F.lit("distrust"), F.col("n") / F.col("all"))).alias("kind", "share"))
-    trusting = F.col("kind") == "trust"
+        F.lit("trust"), F.col("n") / F.col("known"), F.lit("rank"), F.col("n") / F.col("known"),
+        F.lit("distrust"), F.col("n") / F.col("all"))).alias("kind", "share"))
+    trusting = F.col("kind") != "distrust"
     dealt = staged(shares.select("kind", F.when(trusting, F.col("source")).otherwise(F.col("target")).alias("from"),
                                  F.when(trusting, F.col("target")).otherwise(F.col("source")).alias("to"), "share"), "host-links")
-    seed = staged(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")),
+    seed = staged(seeds.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trust", F.lit("distrust"), "distrust", F.lit("rank"), F.lit(1.0))).alias("kind", "seed")),
                   "host-seeds")
     standing = seed.withColumn("value", F.col("seed"))
     while True:
@@ -73,7 +80,7 @@ def host_standing(seeds: DataFrame, links: DataFrame, damping: float = 0.85, pre
         change = standing.agg(F.max(F.abs(F.col("value") - F.col("before")))).first()[0]
         if change is None or change <= precision:
             return standing.groupBy("host").agg(*[F.max(F.when(F.col("kind") == kind, F.col("value"))).alias(kind)
-                                                  for kind in ("trust", "distrust")])
+                                                  for kind in ("trust", "distrust", "rank")])
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -98,8 +105,9 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     known = shares.select(F.col("host").alias("target"), F.col("host").alias("known"))
     links = outside.join(known, "target", "left").groupBy("source", F.col("known").alias("target")).agg(F.sum("n").alias("n")).unionByName(
         shares.select(F.col("host").alias("source"), F.col("host").alias("target"), "n"))
-    blocked = (host_standing(shares.select("host", "trust", "distrust"), links)
-               .filter((F.col("distrust") >= least_distrust) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_links")))
+    trusted = F.col("trust") / F.col("rank") * (1 - F.col("own"))
+    blocked = (host_standing(shares.select("host", "trust", "distrust"), links).join(shares.select("host", F.col("distrust").alias("own")), "host")
+               .filter((F.col("distrust") >= least_distrust) & (F.col("distrust") > trusted)).select("host", F.lit("block").alias("by_links")))
     return rows.drop("html").join(blocked, "host", "left").select(
         F.col("id").alias(id_col), "host", "path", "match.rule", F.coalesce("match.verdict", "by_links", F.lit("allow")).alias("verdict"))
 

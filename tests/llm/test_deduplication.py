@@ -77,6 +77,28 @@ def test_different_texts_without_an_id_or_under_one_all_stay(spark):
     assert sorted(t.lower() for t in kept["text"]) == sorted([*texts[:5], near])
 
 
+def test_large_groups_can_be_split_between_tasks(spark, capfd):
+    """With low thresholds, the joins of a group that holds most rows are split."""
+    rng = random.Random(12)
+    shared = " ".join(" ".join(words(rng, 12)) + "." for _ in range(4))
+    docs = documents(spark, [f"{' '.join(words(rng, 9))}. {shared}" for _ in range(3000)] + [shared] * 3000).repartition(12)
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = exact_dedup.exact_duplicates(docs)
+        assert found.filter("kept").count() == 3001
+        found.collect()
+        found.explain()
+        assert "skew=true" in capfd.readouterr().out
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def brute_simhash(text):
     found = lowered(text).split()
     shingles = [" ".join(found[i:i + 3]) for i in range(len(found) - 2)] or ([" ".join(found)] if found else [])

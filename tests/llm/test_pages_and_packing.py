@@ -27,6 +27,28 @@ def test_article_text_of_pages(spark):
     assert found[:7] == [article] * 3 + ["", "", "", "plain < text"] and found[7] == "deep"
 
 
+def test_reader_comments_go_and_short_paragraphs_stay():
+    long = "This paragraph is as long as any other one of the page, and then a little longer."
+    comments = "".join(f'<article class="comment" id="c{i}"><p>Number {i} of the comments. {long}</p></article>' for i in range(3))
+    assert html_text.main_text(f"<article class='post'><p>{long}</p><p>No.</p></article>{comments}") == f"{long} No."
+    assert html_text.main_text(f"<article><p>{long}</p>{comments}<p>End.</p></article>") == f"{long} End."
+    plain = "".join(f"<div>{text}</div>" for text in (long, "No.", long, "Maybe.", "Or so.", long))
+    assert html_text.main_text(f"<body><div class='menu'><a>One</a></div><div>{plain}</div><footer>Me</footer></body>") == \
+        f"{long} No. {long} Maybe. Or so. {long}"
+    own = f"<article><p>{long}</p><div class='related-work'>Others did it.</div><div class='related-posts'>Read on</div><p>{long}</p></article>"
+    assert html_text.main_text(own) == f"{long} Others did it. {long}"
+
+
+def test_links_from_allowed_hosts_do_not_unblock_a_blocked_one(spark):
+    for count in (5, 500):
+        rows = [(f"http://evil.net/{'es' if i < 90 else 'other'}/{i}", "") for i in range(100)]
+        rows += [(f"http://good{i}.com/", '<a href="http://evil.net/other/1"><a href="http://fine.org/">') for i in range(count)]
+        rows += [("http://fine.org/", '<a href="http://evil.net/es/1">' + "<a href='http://good1.com/'>" * 3)]
+        pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+        found = url_filter.judge_urls(pages).filter("rule is null").select("host", "verdict").distinct().collect()
+        assert {tuple(r) for r in found} == {("evil.net", "block"), ("fine.org", "allow")}
+
+
 def test_url_verdicts_by_rule_and_by_links(spark):
     rows = [(1, "https://good.com/a", '<a href="http://x.org/">'), (2, "http://x.org/p", None), (3, "http://evil.net/es/1", ""),
             (4, "http://fan.org/p", '<a href="http://EVIL.net/es/1"> <a href=//evil.net>'), (5, None, None), (6, "nourl", ""),
@@ -106,6 +128,16 @@ def test_copies_and_edited_copies_of_test_items_are_found(spark):
     assert decontamination.without_benchmark(odd_documents(spark), benchmark.limit(0)).count() == 8
 
 
+def test_rows_without_an_id_or_under_one_are_decided_one_by_one(spark):
+    rng = random.Random(11)
+    item = " ".join(words(rng, 20))
+    clean = [" ".join(words(rng, 60)) for _ in range(4)]
+    rows = [(None, clean[0]), (None, item), (None, clean[1]), (5, clean[2]), (5, f"{clean[3]} {item}"), (5, clean[3]), (None, None), (6, clean[2]), (6, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(str, kept.toPandas()["text"])) == sorted([*clean, "None", clean[2], clean[2]])
+
+
 def test_copies_with_evenly_spaced_edits_are_found_beside_a_verbatim_one(spark):
     rng = random.Random(7)
     item = words(rng, 42)
