@@ -5,6 +5,9 @@ leftovers lie in shards, each with an inverted index scored by BM25. A seed's ne
 neighbours fill its window; the one that no longer fits is cut, and its rest is the next seed. Only
 the last sequence of a shard can need padding.
 
+Leftovers are sorted by their highest token ids, which stand for rare pieces of words, and each shard is
+a run of them. So texts that share rare words mostly share a shard, and no word is too common for one.
+
 Term frequencies over all documents come out of the same pass that tokenises them.
 """
 
@@ -14,6 +17,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +62,7 @@ def token_ids(tokenizer_json: str, text: str) -> np.ndarray:
     return encoding(tokenizer_json).encode_to_numpy(text, allowed_special="all")
 
 
-_TOKENS = "doc_tokens long, windows array<struct<sequence_id: long, ids: binary>>, rest binary, terms array<int>, counts array<long>"
+_TOKENS = "doc_tokens long, windows array<struct<sequence_id: long, ids: binary>>, rest binary, place long, terms array<int>, counts array<long>"
 
 
 def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
@@ -76,13 +80,16 @@ def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
                     frequency += here
                     here[ids] = False
                     whole = len(ids) // window
+                    place = 0
+                    for term in np.unique(ids[whole * window:])[:-4:-1].tolist():
+                        place = place << 21 | term
                     rows.append((len(ids), [{"sequence_id": 2 * (number + i), "ids": ids[i * window:(i + 1) * window].tobytes()}
-                                            for i in range(whole)], ids[whole * window:].tobytes(), None, None))
+                                            for i in range(whole)], ids[whole * window:].tobytes(), place, None, None))
                     number += whole
                 yield pa.RecordBatch.from_arrays([part.column("id"), *[pa.array(c, t) for c, t in zip(zip(*rows), schema.types[1:])]],
                                                  schema=schema)
         met = np.flatnonzero(frequency)
-        last = [[None], [None], [None], [None], [met.tolist()], [frequency[met].tolist()]]
+        last = [[None], [None], [None], [None], [None], [met.tolist()], [frequency[met].tolist()]]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(last, schema.types)], schema=schema)
     return run
 
@@ -129,13 +136,13 @@ def fill_windows(texts: list[np.ndarray], index: ShardIndex, window: int) -> Ite
             seed = int(unused.argmax())
 
 
-def _pack(shared, window: int, schema: pa.Schema):
-    def run(shard: pa.Table) -> pa.Table:
+def _pack(shared, window: int, shard_docs: int, schema: pa.Schema):
+    """Pack sorted leftovers, ``shard_docs`` at a time."""
+    def pack(shard: pa.Table, first: int) -> pa.Table:
         rarity, mean_length = shared.value
-        shard = shard.combine_chunks().sort_by([("doc_tokens", "ascending"), ("rest", "ascending")])
         texts = [np.frombuffer(rest, np.uint32) for rest in shard.column("rest").to_pylist()]
         before = [tokens - len(text) for tokens, text in zip(shard.column("doc_tokens").to_pylist(), texts)]
-        first, rows = shard.column("shard")[0].as_py() << 32, []
+        rows: list[tuple] = []
         for number, pieces in enumerate(fill_windows(texts, ShardIndex(texts, rarity, mean_length), window)):
             offset = 0
             for text, begin, end in pieces:
@@ -145,6 +152,15 @@ def _pack(shared, window: int, schema: pa.Schema):
         taken = pa.array(taken, pa.int64())
         return pa.Table.from_arrays([shard.column("id").take(taken), shard.column("doc_tokens").take(taken),
                                      *[pa.array(c, t) for c, t in zip(columns, schema.types[2:])]], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held = TaskContext.get().partitionId() << 32, pa.table({})
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = pa.Table.from_batches([*held.to_batches(), batch])
+            while held.num_rows >= shard_docs or batch is None and held.num_rows:
+                yield from pack(held.slice(0, shard_docs), first).combine_chunks().to_batches()
+                first, held = first + shard_docs, held.slice(shard_docs)
     return run
 
 
@@ -178,10 +194,9 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, id_col:
 
     pieces = T.StructType([own, *T._parse_datatype_string(
         "doc_tokens long, start long, sequence_id long, offset long, ids binary").fields])
-    shards = -(-size["n"] // shard_docs) or 1
-    packed = (texts.filter(F.length("rest") > 0)
-              .select(F.pmod(F.xxhash64("id", "rest"), F.lit(shards)).alias("shard"), "id", "doc_tokens", "rest")
-              .groupBy("shard").applyInArrow(_pack(context.broadcast((rarity, size["mean"])), window, to_arrow_schema(pieces)), pieces))
+    order = ["place", F.xxhash64("id", "rest")]
+    packed = (texts.filter(F.length("rest") > 0).select("id", "doc_tokens", "rest", "place").repartitionByRange(*order).sortWithinPartitions(*order)
+              .mapInArrow(_pack(context.broadcast((rarity, size["mean"])), window, shard_docs, to_arrow_schema(pieces)), pieces))
     whole = texts.select("id", "doc_tokens", F.posexplode("windows").alias("at", "w")).select(
         "id", "doc_tokens", (F.col("at") * F.lit(window).cast("long")).alias("start"), "w.sequence_id",
         F.lit(0).cast("long").alias("offset"), "w.ids")

@@ -117,7 +117,8 @@ def _hash_spans(run: int, least_words: int):
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [span_hashes(text.as_py() or "", run, least_words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, pa.list_(pa.int64()))], names=["id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), pa.array(spans, pa.list_(pa.int64()))],
+                                             names=["id", "content", "spans"])
     return hashes
 
 
@@ -140,8 +141,8 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     back unchanged, a null text as empty. Repeated rows of one id are one document: they keep and
     lose the same sentences. Rows with a null id are left whole. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("spans", T.ArrayType(T.LongType()))])
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("content", T.LongType()), T.StructField("spans", T.ArrayType(T.LongType()))])
     hashed = staged(rows.filter("id is not null").mapInArrow(_hash_spans(run, least_words), schema), "sentence-spans")
     spans = hashed.select("id", F.posexplode("spans").alias("at", "span")).filter("span is not null")
     first = spans.groupBy("span").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -150,11 +151,15 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")
     def remaining(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(text, () if begins is None else begins.tolist(), run, least_words) for text, begins in zip(texts, starts)],
-                            columns=["text", "n_sentences", "n_removed"])
-
-    return rows.join(later, "id", "left").select("id", remaining("text", "starts").alias("left")).select(
-        F.col("id").alias(id_col), F.col("left.text").alias(text_col), "left.n_sentences", "left.n_removed")
+        return pd.DataFrame([("", 0, 0) if text is None else cut(text, () if begins is None else begins.tolist(), run, least_words)
+                             for text, begins in zip(texts, starts)], columns=["text", "n_sentences", "n_removed"])
+
+    known = hashed.select("id", "content", F.size("spans").alias("n")).dropDuplicates(["id", "content"]).join(later, "id", "left")
+    whole = F.col("starts").isNull() & F.col("n").isNotNull()  # nothing to cut, and the sentences are counted
+    left = remaining(F.when(~whole, F.col("text")), "starts").alias("left")
+    return rows.join(known, ["id", "content"], "left").select("id", "text", "n", whole.alias("whole"), left).select(
+        F.col("id").alias(id_col), F.when(F.col("whole"), F.col("text")).otherwise(F.col("left.text")).alias(text_col),
+        F.when(F.col("whole"), F.col("n").cast("long")).otherwise(F.col("left.n_sentences")).alias("n_sentences"), "left.n_removed")
 
 
 def document_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,18 @@ def test_sequences_hold_every_document_once_and_are_full(spark):
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
     sizes = found.groupby("sequence_id")["length"].sum()
-    assert sizes.max() == 256 and (sizes < 256).sum() <= 3
+    partitions = (found["sequence_id"][found["sequence_id"] % 2 == 1] // (1 << 33)).nunique()
+    assert sizes.max() == 256 and (sizes < 256).sum() <= 3 + partitions
+
+
+def test_texts_that_share_rare_words_share_a_window(spark):
+    rng = random.Random(13)
+    topics = [words(rng, 12, "qxzjkvw") for _ in range(40)]
+    texts = [" ".join(rng.sample(topic * 4 + ["the", "and", "of"] * 4, 60)) for topic in topics for _ in range(4)]
+    found = packing.packed_sequences(documents(spark, texts).repartition(5), shard_docs=16).toPandas()
+    together = found.assign(topic=found["doc_id"] // 4).groupby("sequence_id")["topic"].agg(lambda t: t.value_counts().iloc[0] / len(t))
+    alone = found.assign(topic=found["doc_id"].sample(frac=1, random_state=1).to_numpy() // 4).groupby("sequence_id")["topic"].agg(lambda t: t.value_counts().iloc[0] / len(t))
+    assert together.mean() > 1.5 * alone.mean()
 
 
 def test_a_window_takes_the_nearest_texts_first():
