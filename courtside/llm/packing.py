@@ -70,18 +70,23 @@ def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         frequency = np.zeros(encoding(tokenizer_json.value).n_vocab, np.int64)
-        here = np.zeros(len(frequency), bool)
+        slots = np.zeros(len(frequency), np.int64)
+
+        def distinct(ids: np.ndarray) -> np.ndarray:
+            """Each id once, where it comes last: every id notes its place, and the last note stays."""
+            places = np.arange(len(ids))
+            slots[ids] = places
+            return ids[slots[ids] == places]
+
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for text in part.column("text"):
                     ids = np.append(token_ids(tokenizer_json.value, text.as_py() or ""), np.uint32(END))
-                    here[ids] = True
-                    frequency += here
-                    here[ids] = False
+                    frequency[distinct(ids)] += 1
                     whole = len(ids) // window
                     place = 0
-                    for term in np.unique(ids[whole * window:])[:-4:-1].tolist():
+                    for term in np.sort(distinct(ids[whole * window:]))[:-4:-1].tolist():
                         place = place << 21 | term
                     rows.append((len(ids), [{"sequence_id": 2 * (number + i), "ids": ids[i * window:(i + 1) * window].tobytes()}
                                             for i in range(whole)], ids[whole * window:].tobytes(), place, None, None))
