@@ -201,3 +201,38 @@ def test_packing_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert packing.packed_sequences(docs).filter("start = 0").count() == docs.count()
     assert packing.packed_sequences(docs.limit(0)).count() == 0
+
+
+def brute_matches(item, text, least=0.8):
+    """Whether any passage around an intact run of five words aligns with enough of the item."""
+    grams = {tuple(item[i:i + 5]) for i in range(len(item) - 4)}
+    slack = len(item) + len(item) // 2 + 1
+    return any(tuple(text[at:at + 5]) in grams
+               and decontamination.align(np.array(item), np.array(text[max(0, at - slack):at + slack]))[0] >= least * len(item)
+               for at in range(len(text) - 4))
+
+
+def test_items_that_share_a_phrase_are_told_apart_by_their_rare_words():
+    rng = random.Random(5)
+    phrase = "which of the following is the best answer to this".split()
+    items = [phrase + words(rng, rng.randint(4, 25), "abcd") for _ in range(150)]
+    texts = []
+    for item in items[:40]:
+        copy = [word if rng.random() > 0.12 else "edited" for word in item]
+        texts.append([*words(rng, 30), *phrase, *words(rng, 20, "abcd"), *copy, *words(rng, 30)])
+    texts.append([*words(rng, 9000), *items[7], *words(rng, 9000), *phrase])
+    block = decontamination.Block([(i, " ".join(item)) for i, item in enumerate(items)], 5, 0.8)
+    found = {(t, match[0]) for t, text in enumerate(texts) for match in block.matches(block.vocabulary.numbers(" ".join(text).encode()))}
+    code = {word: i for i, word in enumerate({word for row in items + texts for word in row})}
+    coded = [[code[word] for word in text] for text in texts[:40]]
+    expected = {(t, i) for t, text in enumerate(coded) for i, item in enumerate(items) if brute_matches([code[w] for w in item], text)}
+    assert {pair for pair in found if pair[0] < 40} == expected and len(expected) > 20
+    assert {item for text, item in found if text == 40} == {7}
+
+
+def test_items_under_five_words_are_found_whole_but_remove_no_document(spark):
+    benchmark = spark.createDataFrame([(1, "Lake Baikal?"), (2, "baikal"), (3, "the deepest lake of all"), (4, "--")], "item_id long, text string")
+    docs = documents(spark, ["At lake, Baikal", "Baikal lake", "lake", "It is the deepest lake of all.", None])
+    found = decontamination.contaminated_passages(docs, benchmark).select("doc_id", "item_id", "similarity", "start_word", "end_word")
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, 1, 3), (0, 2, 1.0, 2, 3), (1, 2, 1.0, 0, 1), (3, 3, 1.0, 2, 7)]
+    assert sorted(row.doc_id for row in decontamination.without_benchmark(docs, benchmark).collect()) == [0, 1, 2, 4]
