@@ -1,30 +1,34 @@
 """Result files delivered inside zip archives, read on executors.
 
-``scan_archives`` lists the archives under a folder with Spark's ``binaryFile`` source, so the
-archives are split across tasks like any other input files; ``archive_lines`` takes a table that
-holds archives. Each one is opened inside a ``mapInPandas`` task. Nothing is extracted to disk and no archive passes through the driver.
-Each CSV member is streamed line by line; a line is returned exactly as stored, without its
-``\\n`` terminator (a byte-order mark or a carriage return stays part of the line, as in a landed
-file), so the rows can go straight to the drop-line parser.
+``scan_archives`` lists the archives under a folder with Spark's ``binaryFile`` source;
+``archive_lines`` takes a table that holds archives. One task cuts an archive into its members, still
+compressed, and Spark deals those out, so the members of one large archive are unpacked and read side
+by side. Nothing is extracted to disk and no archive passes through the driver. Each CSV member is
+streamed line by line; a line is returned exactly as stored, without its ``\\n`` terminator (a
+byte-order mark or a carriage return stays part of the line, as in a landed file), so the rows can go
+straight to the drop-line parser.
 
 An archive that cannot be opened fails its task, and so the job, naming the archive; a folder or
-glob that matches no archive fails before any task runs. A task holds the archives of one input
-split (``spark.sql.files.maxPartitionBytes``; one archive per row, at most 2 GiB each, Spark's
-limit for a binary file) and one output batch at a time.
+glob that matches no archive fails before any task runs. An archive holds at most 2 GiB, Spark's
+limit for one value. The task that cuts it holds it and one compressed member; later tasks hold
+one Arrow batch of compressed members (``spark.sql.execution.arrow.maxBytesPerBatch``) and one of lines.
 """
 
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_LINE_SCHEMA = "archive string, member string, line_no int, line string"
+MEMBER_SCHEMA = "archive string, member string, method int, size long, crc long, packed binary"
 
 #: Rows emitted per Arrow batch, so a large member never sits in memory whole.
 LINES_PER_BATCH = 65536
@@ -34,48 +38,51 @@ class ArchiveError(ValueError):
     """An archive that is missing or cannot be read."""
 
 
-def _member_lines(archive: str, data: bytes, suffix: str) -> Iterator[pd.DataFrame]:
+def _members(archive: str, data: bytes, suffix: str) -> Iterator[pd.DataFrame]:
+    """The archive's wanted members as they are stored, one at a time."""
     try:
-        bundle = zipfile.ZipFile(io.BytesIO(data))
-    except zipfile.BadZipFile as exc:
+        with zipfile.ZipFile(io.BytesIO(data)) as bundle:
+            for info in bundle.infolist():
+                if info.is_dir() or not info.filename.lower().endswith(suffix):
+                    continue
+                bundle.open(info).close()  # checks the member's own header
+                name, extra = struct.unpack_from("<HH", data, info.header_offset + 26)
+                start = info.header_offset + 30 + name + extra
+                yield pd.DataFrame({"archive": [archive], "member": info.filename, "method": info.compress_type,
+                                    "size": info.file_size, "crc": info.CRC, "packed": [data[start:start + info.compress_size]]})
+    except (zipfile.BadZipFile, RuntimeError, NotImplementedError, struct.error) as exc:
         raise ArchiveError(f"corrupt archive {archive}: {exc}") from exc
-    with bundle:
-        for info in bundle.infolist():
-            if info.is_dir() or not info.filename.lower().endswith(suffix):
-                continue
-            numbers, lines = [], []
-            try:
-                with bundle.open(info) as stream:
-                    for number, raw in enumerate(stream, start=1):
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        numbers.append(number)
-                        lines.append(raw.decode("utf-8"))
-                        if len(lines) == LINES_PER_BATCH:
-                            members = [info.filename] * len(lines)
-                            yield pd.DataFrame({"archive": archive, "member": members, "line_no": numbers,
-                                                "line": lines})
-                            numbers, lines = [], []
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, UnicodeDecodeError) as exc:
-                raise ArchiveError(f"corrupt member {info.filename} of archive {archive}: {exc}") from exc
-            if lines:
-                members = [info.filename] * len(lines)
-                yield pd.DataFrame({"archive": archive, "member": members, "line_no": numbers, "line": lines})
-
-
-def _scan_batches(suffix: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+
+def _split_archives(suffix: str):
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, data in zip(batch["archive"], batch["content"]):
                 if data is None:
                     raise ArchiveError(f"missing archive {archive}")
-                yield from _member_lines(archive, data, suffix)
-    return scan
+                yield from _members(archive, data, suffix)
+    return split
+
+
+def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for row in (row for batch in batches for row in batch.itertuples(index=False)):
+        info = zipfile.ZipInfo(row.member)
+        info.compress_type, info.compress_size, info.file_size, info.CRC = row.method, len(row.packed), row.size, row.crc
+        first = 1
+        try:
+            with zipfile.ZipExtFile(io.BytesIO(row.packed), "r", info) as stream:
+                while lines := [raw.removesuffix(b"\n").decode("utf-8") for raw in islice(stream, LINES_PER_BATCH)]:
+                    yield pd.DataFrame({"archive": row.archive, "member": row.member,
+                                        "line_no": range(first, first + len(lines)), "line": lines})
+                    first += len(lines)
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, UnicodeDecodeError) as exc:
+            raise ArchiveError(f"corrupt member {row.member} of archive {row.archive}: {exc}") from exc
 
 
 def archive_lines(archives: DataFrame, member_suffix: str = ".csv") -> DataFrame:
     """Lines of the CSV members of every row's archive; ``archives`` has the columns archive and content."""
-    return archives.select("archive", "content").mapInPandas(_scan_batches(member_suffix.lower()), ARCHIVE_LINE_SCHEMA)
+    members = archives.select("archive", "content").mapInPandas(_split_archives(member_suffix.lower()), MEMBER_SCHEMA)
+    return members.repartition("archive", "member").mapInPandas(_member_lines, ARCHIVE_LINE_SCHEMA)
 
 
 def csv_rows(lines: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -107,6 +107,23 @@ def test_corrupt_member_fails(spark):
         scan_archives(spark, folder).collect()
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_members_of_one_archive_are_read_by_several_tasks(spark, method):
+    folder = tempfile.mkdtemp(prefix="courtside-archives-members-")
+    with zipfile.ZipFile(os.path.join(folder, "one.zip"), "w", compression=method) as bundle:
+        for number in range(40):
+            bundle.writestr(f"part-{number}.csv", f"{number}\n" * number)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = scan_archives(spark, folder).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    finally:
+        spark.conf.unset(coalesce)
+    assert rows["task"].nunique() > 1
+    assert sorted(zip(rows["member"], rows["line_no"], rows["line"])) == sorted(
+        (f"part-{n}.csv", i + 1, str(n)) for n in range(40) for i in range(n))
+
+
 def _loaded(root: str) -> dict:
     """Every archived result line by plain Python: header names to values, whatever their order."""
     rows = {}
