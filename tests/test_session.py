@@ -5,10 +5,12 @@ import os
 import pytest
 
 from courtside.plans import analysis as an
+from courtside.plans import reports
 from courtside.session import warehouse_root
 
 JOBS = [
     an.adjusted_margin_ratings,
+    reports.away_records,
 ]
 
 
