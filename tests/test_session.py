@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from courtside.operators import models as md
 from courtside.plans import analysis as an
 from courtside.plans import reports
+from courtside.plans import training as tr
 from courtside.session import warehouse_root
 
 JOBS = [
@@ -31,3 +33,8 @@ def test_tables_are_stored_below_the_checkpoint_folder(cluster, scratch):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_jobs_start_without_a_warehouse(cluster, small, job):
     assert job(cluster, small).columns
+
+
+def test_trials_are_stored_without_a_warehouse(cluster, small):
+    run = tr.ModelRun(cluster, small)
+    assert run.trials_frame([md.logistic_trials()[0]]).count() == 1
