@@ -6,6 +6,7 @@ import pytest
 
 from courtside.operators import models as md
 from courtside.plans import analysis as an
+from courtside.plans import predictions as pp
 from courtside.plans import reports
 from courtside.plans import training as tr
 from courtside.session import warehouse_root
@@ -13,6 +14,7 @@ from courtside.session import warehouse_root
 JOBS = [
     an.adjusted_margin_ratings,
     reports.away_records,
+    pp.advance_bracket,
 ]
 
 
