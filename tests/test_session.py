@@ -15,6 +15,7 @@ JOBS = [
     an.adjusted_margin_ratings,
     reports.away_records,
     pp.advance_bracket,
+    pp.advancement_odds,
 ]
 
 
