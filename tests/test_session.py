@@ -16,6 +16,7 @@ JOBS = [
     reports.away_records,
     pp.advance_bracket,
     pp.advancement_odds,
+    pp.calibration_curve,
 ]
 
 
