@@ -6,6 +6,7 @@ import pytest
 
 from courtside.operators import models as md
 from courtside.plans import analysis as an
+from courtside.plans import features as pf
 from courtside.plans import predictions as pp
 from courtside.plans import reports
 from courtside.plans import training as tr
@@ -17,6 +18,7 @@ JOBS = [
     pp.advance_bracket,
     pp.advancement_odds,
     pp.calibration_curve,
+    pf.canonical_matchups,
 ]
 
 
