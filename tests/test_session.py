@@ -19,6 +19,7 @@ JOBS = [
     pp.advancement_odds,
     pp.calibration_curve,
     pf.canonical_matchups,
+    pf.class_balance,
 ]
 
 
