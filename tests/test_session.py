@@ -20,6 +20,7 @@ JOBS = [
     pp.calibration_curve,
     pf.canonical_matchups,
     pf.class_balance,
+    pp.bracket_summary,
 ]
 
 
