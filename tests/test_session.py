@@ -21,6 +21,7 @@ JOBS = [
     pf.canonical_matchups,
     pf.class_balance,
     pp.bracket_summary,
+    reports.box_score_features,
 ]
 
 
