@@ -22,6 +22,7 @@ JOBS = [
     pf.class_balance,
     pp.bracket_summary,
     reports.box_score_features,
+    reports.settled_games,
 ]
 
 
