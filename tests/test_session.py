@@ -23,6 +23,7 @@ JOBS = [
     pp.bracket_summary,
     reports.box_score_features,
     reports.settled_games,
+    pp.constant_baseline_scores,
 ]
 
 
