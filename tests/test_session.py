@@ -24,6 +24,7 @@ JOBS = [
     reports.box_score_features,
     reports.settled_games,
     pp.constant_baseline_scores,
+    pp.enrich_predictions,
 ]
 
 
