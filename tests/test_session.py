@@ -25,6 +25,7 @@ JOBS = [
     reports.settled_games,
     pp.constant_baseline_scores,
     pp.enrich_predictions,
+    reports.elo_ratings,
 ]
 
 
