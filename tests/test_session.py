@@ -26,6 +26,7 @@ JOBS = [
     pp.constant_baseline_scores,
     pp.enrich_predictions,
     reports.elo_ratings,
+    an.feature_drift,
 ]
 
 
