@@ -27,6 +27,7 @@ JOBS = [
     pp.enrich_predictions,
     reports.elo_ratings,
     an.feature_drift,
+    an.elo_setting_search,
 ]
 
 
