@@ -28,6 +28,7 @@ JOBS = [
     reports.elo_ratings,
     an.feature_drift,
     an.elo_setting_search,
+    pf.feature_nulls_before_fill,
 ]
 
 
