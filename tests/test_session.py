@@ -29,6 +29,7 @@ JOBS = [
     an.feature_drift,
     an.elo_setting_search,
     pf.feature_nulls_before_fill,
+    pf.feature_summary,
 ]
 
 
