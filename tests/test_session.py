@@ -30,6 +30,7 @@ JOBS = [
     an.elo_setting_search,
     pf.feature_nulls_before_fill,
     pf.feature_summary,
+    pf.feature_rows_per_season,
 ]
 
 
