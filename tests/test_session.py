@@ -31,6 +31,7 @@ JOBS = [
     pf.feature_nulls_before_fill,
     pf.feature_summary,
     pf.feature_rows_per_season,
+    pp.first_round_preview,
 ]
 
 
