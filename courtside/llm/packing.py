@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from copy import copy
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -30,8 +31,9 @@ from courtside.llm.staging import staged
 from courtside.sources.tables import read_table
 
 END = 0
-#: How byte-level tokenizers divide a text before they merge bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level tokenizers divide a text before they merge bytes. All words are in one group without
+#: lookahead, which is matched in a single pass; only runs of white space take the slower way.
+WORDS = r"""(?:'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+))|\s+(?!\S)|\s+"""
 K1, B = 1.2, 0.75
 
 
@@ -58,8 +60,13 @@ def encoding(tokenizer_json: str):
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """The function from texts to ids. Get it once for many texts: each call compares whole tokenizer files."""
+    return partial(encoding(tokenizer_json).encode_to_numpy, allowed_special="all")
+
+
 def token_ids(tokenizer_json: str, text: str) -> np.ndarray:
-    return encoding(tokenizer_json).encode_to_numpy(text, allowed_special="all")
+    return encoder(tokenizer_json)(text)
 
 
 _TOKENS = "doc_tokens long, windows array<struct<sequence_id: long, ids: binary>>, rest binary, place long, terms array<int>, counts array<long>"
@@ -69,6 +76,7 @@ def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
     """One row per document, and last a row with the documents that each term occurs in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        encode = encoder(tokenizer_json.value)
         frequency = np.zeros(encoding(tokenizer_json.value).n_vocab, np.int64)
         slots = np.zeros(len(frequency), np.int64)
 
@@ -82,7 +90,7 @@ def _tokenise(tokenizer_json, window: int, schema: pa.Schema):
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for text in part.column("text"):
-                    ids = np.append(token_ids(tokenizer_json.value, text.as_py() or ""), np.uint32(END))
+                    ids = np.append(encode(text.as_py() or ""), np.uint32(END))
                     frequency[distinct(ids)] += 1
                     whole = len(ids) // window
                     place = 0
@@ -118,12 +126,21 @@ class ShardIndex:
         entries = np.repeat(self.first[terms] - ends + sizes, sizes) + np.arange(ends[-1])
         return np.bincount(self.text[entries], self.weight[entries], self.count)
 
+    def only(self, unused: np.ndarray) -> ShardIndex:
+        """The same index without the entries of used texts."""
+        rest, kept = copy(self), unused[self.text]
+        rest.first = np.append(0, np.cumsum(kept))[self.first]
+        rest.text, rest.weight = self.text[kept], self.weight[kept]
+        return rest
+
 
 def fill_windows(texts: list[np.ndarray], index: ShardIndex, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (text, from, to). Every text is used up; all sequences but the last are full."""
-    unused, seed, begin = np.ones(len(texts), bool), 0, 0
+    unused, seed, begin, indexed = np.ones(len(texts), bool), 0, 0, len(texts)
     while True:
         unused[seed] = False
+        if (left := np.count_nonzero(unused)) < 0.85 * indexed:
+            index, indexed = index.only(unused), left
         pieces, free = [(seed, begin, len(texts[seed]))], window - len(texts[seed]) + begin
         scores = np.where(unused, index.scores(texts[seed][begin:]), -1.0)
         begin = 0

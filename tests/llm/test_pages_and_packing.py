@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from corpus import documents, odd_documents, rows_of, words
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from courtside.llm import decontamination, html_text, packing, url_filter
@@ -164,6 +168,26 @@ def test_ids_are_those_of_the_tokenizer_file():
     assert [packing.token_ids(content, text).tolist() for text in texts] == expected
 
 
+def test_a_task_looks_up_its_tokenizer_once_for_all_texts(spark, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content, lookups, encoding = file.read(), [], packing.encoding
+    monkeypatch.setattr(packing, "encoding", lambda key: lookups.append(key) or encoding(key))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = pa.RecordBatch.from_pydict({"id": list(range(300)), "text": ["a word"] * 300})
+    schema = to_arrow_schema(StructType.fromDDL("id long, " + packing._TOKENS))
+    found = list(packing._tokenise(SimpleNamespace(value=content), 1024, schema)(iter([texts])))
+    assert sum(batch.num_rows for batch in found) == 301 and len(lookups) < 5
+
+
+def test_index_without_used_texts_scores_the_others_alike():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 50, 30).astype(np.uint32) for _ in range(20)]
+    index, unused = packing.ShardIndex(texts, rng.random(50), 30.0), rng.random(20) < 0.5
+    fewer = index.only(unused)
+    assert len(fewer.text) < len(index.text)
+    assert (fewer.scores(texts[0]) == np.where(unused, index.scores(texts[0]), 0)).all()
+
+
 def test_sequences_hold_every_document_once_and_are_full(spark):
     rng = random.Random(5)
     texts = [" ".join(words(rng, rng.choice([0, 3, 40, 200, 900]))) for _ in range(120)] + [None]
